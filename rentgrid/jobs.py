@@ -13,12 +13,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentgrid.operators import areas, charges, deposits, leases
-from rentgrid.plans import rent_roll
+from rentgrid.operators import areas, charges, deposits, leases, ordering
+from rentgrid.plans import occupancy, portfolio, rent_roll, sales
 from rentgrid.sources.tables import load_tables
 
 # As-of date of the standard point-in-time reports.
 REPORT_DATE = dt.date(2025, 6, 15)
+# Year of the monthly occupancy trend.
+TREND_YEAR = 2024
 
 
 def _t(spark: SparkSession, location: str):
@@ -98,3 +100,73 @@ def rent_roll_property_subtotals(spark: SparkSession, location: str) -> DataFram
 
 def rent_roll_increases(spark: SparkSession, location: str) -> DataFrame:
     return rent_roll.rent_roll_increases(_t(spark, location), REPORT_DATE)
+
+
+def property_rent_summary(spark: SparkSession, location: str) -> DataFrame:
+    return rent_roll.property_rent_summary(_t(spark, location), REPORT_DATE)
+
+
+# ---- occupancy ---------------------------------------------------------------
+
+def occupancy_detail(spark: SparkSession, location: str) -> DataFrame:
+    return occupancy.occupancy_detail(_t(spark, location), REPORT_DATE)
+
+
+def occupancy_summary(spark: SparkSession, location: str) -> DataFrame:
+    return occupancy.occupancy_summary(_t(spark, location), REPORT_DATE)
+
+
+def occupancy_totals(spark: SparkSession, location: str) -> DataFrame:
+    return occupancy.occupancy_totals(_t(spark, location), REPORT_DATE)
+
+
+def occupancy_monthly_trend(spark: SparkSession, location: str) -> DataFrame:
+    return occupancy.occupancy_monthly_trend(_t(spark, location), occupancy.month_ends(TREND_YEAR))
+
+
+def natural_unit_order(spark: SparkSession, location: str) -> DataFrame:
+    return ordering.natural_unit_order(_t(spark, location).staged("units"))
+
+
+# ---- portfolio analytics -------------------------------------------------------
+
+def tenant_rent_concentration(spark: SparkSession, location: str) -> DataFrame:
+    return portfolio.tenant_rent_concentration(_t(spark, location), REPORT_DATE)
+
+
+def weighted_lease_term(spark: SparkSession, location: str) -> DataFrame:
+    return portfolio.weighted_lease_term(_t(spark, location), REPORT_DATE)
+
+
+def expiring_rent_by_year(spark: SparkSession, location: str) -> DataFrame:
+    return portfolio.expiring_rent_by_year(_t(spark, location), REPORT_DATE)
+
+
+def approx_rent_per_area_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    return portfolio.approx_rent_per_area_quantiles(_t(spark, location), REPORT_DATE)
+
+
+def approx_distinct_tenants(spark: SparkSession, location: str) -> DataFrame:
+    return portfolio.approx_distinct_tenants(_t(spark, location), REPORT_DATE)
+
+
+def occupancy_cost_ratio(spark: SparkSession, location: str) -> DataFrame:
+    return portfolio.occupancy_cost_ratio(_t(spark, location), REPORT_DATE)
+
+
+def unit_vacancy_gaps(spark: SparkSession, location: str) -> DataFrame:
+    return portfolio.unit_vacancy_gaps(_t(spark, location))
+
+
+# ---- sales -------------------------------------------------------------------
+
+def monthly_sales_by_lease(spark: SparkSession, location: str) -> DataFrame:
+    return sales.monthly_sales_by_lease(_t(spark, location))
+
+
+def dedupe_sales_entries(spark: SparkSession, location: str) -> DataFrame:
+    return sales.dedupe_sales_entries(_t(spark, location))
+
+
+def missing_sales(spark: SparkSession, location: str) -> DataFrame:
+    return sales.missing_sales(_t(spark, location), REPORT_DATE)

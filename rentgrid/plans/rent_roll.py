@@ -24,7 +24,7 @@ from rentgrid.operators.areas import unit_area_as_of, with_property_share
 from rentgrid.operators.charges import (MEASURES, current_charge_amounts, future_rent_steps,
                                         normalised_totals)
 from rentgrid.operators.deposits import deposit_facts, flags_from_facts
-from rentgrid.operators.leases import PAIR, active_pairs
+from rentgrid.operators.leases import PAIR, active_pairs, detailed_active_lease_units
 from rentgrid.params import as_date, select_values
 from rentgrid.sources.tables import LeasingTables
 
@@ -227,3 +227,48 @@ def rent_roll_increases(t: LeasingTables, D, floor_plans=None, month_to_month=No
         safe_ratio(F.col("annual_rent"), F.col("area"), on_zero=0.0).alias("current_annual_rate"),
         F.col("effective_date").alias("step_date"),
         F.col("amount").alias("step_amount"))
+
+
+def property_rent_summary(t: LeasingTables, D, month_to_month=None, statuses=None,
+                          floor_plans=None) -> DataFrame:
+    """Per property under the detailed rule: units, occupied and vacant units and area, charges by frequency.
+
+    A unit is occupied when a detailed-active lease on it names a live tenant.
+    Charges are the billed amounts in force on the occupied units' active pairs.
+    """
+    D = as_date(D)
+    scoped = units_in_scope(t, floor_plans=floor_plans)
+    areas = unit_area_as_of(t, D, units=scoped)
+    names = scoped.select("unit_id", "property_name")
+    pairs = detailed_active_lease_units(t, D, month_to_month, statuses).select(*PAIR)
+    leases = t.staged("leases").select("lease_id", "primary_tenant_id")
+    tenants = t.staged("tenants").select(F.col("tenant_id").alias("primary_tenant_id"),
+                                         F.lit(True).alias("live_tenant"))
+    occupied = (pairs.join(leases, "lease_id").join(tenants, "primary_tenant_id", "left")
+                .groupBy("unit_id").agg(F.bool_or(F.coalesce(F.col("live_tenant"), F.lit(False))).alias("occupied")))
+    amount = F.coalesce(F.col("amount"), F.lit(0.0))
+    freq_sums = [F.sum(F.when(F.col("frequency") == F.lit(f), amount)).alias(f"charges_{f.lower()}")
+                 for f in ("Monthly", "Quarterly", "Annually", "Weekly")]
+    charges = (current_charge_amounts(t, D).join(pairs, PAIR, "left_semi")
+               .groupBy("unit_id").agg(F.sum("amount").alias("charges"), *freq_sums))
+    per_unit = (areas.join(names, "unit_id").join(occupied, "unit_id", "left")
+                .join(charges, "unit_id", "left")
+                .withColumn("occupied", F.coalesce(F.col("occupied"), F.lit(False))))
+    zero = F.lit(0.0)
+    occ = F.col("occupied")
+    charge_cols = ["charges", "charges_monthly", "charges_quarterly", "charges_annually", "charges_weekly"]
+    out = (per_unit.groupBy("property_id")
+           .agg(F.first("property_name").alias("property_name"),
+                F.count(F.lit(1)).alias("units"),
+                F.count_if(occ).alias("occupied_units"),
+                F.count_if(~occ).alias("vacant_units"),
+                F.coalesce(F.sum("area"), zero).alias("total_area"),
+                F.coalesce(F.sum(F.when(occ, F.col("area"))), zero).alias("occupied_area"),
+                F.coalesce(F.sum(F.when(~occ, F.col("area"))), zero).alias("vacant_area"),
+                *[F.coalesce(F.sum(F.when(occ, F.col(c))), zero).alias(c) for c in charge_cols]))
+    return out.select(
+        "property_id", "property_name", "units", "occupied_units", "vacant_units", "total_area",
+        "occupied_area", "vacant_area",
+        safe_ratio(F.col("occupied_units") * F.lit(100.0), F.col("units")).alias("occupied_unit_pct"),
+        safe_ratio(F.col("occupied_area") * F.lit(100.0), F.col("total_area")).alias("occupied_area_pct"),
+        *charge_cols)
