@@ -14,13 +14,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from rentgrid.operators import areas, charges, deposits, leases, ordering
-from rentgrid.plans import occupancy, portfolio, rent_roll, sales
+from rentgrid.plans import occupancy, portfolio, rent_roll, revenue, sales
 from rentgrid.sources.tables import load_tables
 
 # As-of date of the standard point-in-time reports.
 REPORT_DATE = dt.date(2025, 6, 15)
 # Year of the monthly occupancy trend.
 TREND_YEAR = 2024
+# First year of the revenue projections, and their length in years.
+PROJECTION_YEAR = 2026
+PROJECTION_YEARS = 5
+# First month of the annual budget.
+BUDGET_DATE = dt.date(2025, 7, 1)
 
 
 def _t(spark: SparkSession, location: str):
@@ -170,3 +175,28 @@ def dedupe_sales_entries(spark: SparkSession, location: str) -> DataFrame:
 
 def missing_sales(spark: SparkSession, location: str) -> DataFrame:
     return sales.missing_sales(_t(spark, location), REPORT_DATE)
+
+
+# ---- revenue and budget ------------------------------------------------------
+
+def monthly_charge_series(spark: SparkSession, location: str) -> DataFrame:
+    """Projected charges per lease, item, unit and month over the projection years."""
+    return revenue.monthly_charge_series(
+        _t(spark, location), dt.date(PROJECTION_YEAR, 1, 1),
+        dt.date(PROJECTION_YEAR + PROJECTION_YEARS - 1, 12, 1))
+
+
+def monthly_revenue_projection(spark: SparkSession, location: str) -> DataFrame:
+    return revenue.monthly_revenue_projection(_t(spark, location), PROJECTION_YEAR)
+
+
+def five_year_revenue_projection(spark: SparkSession, location: str) -> DataFrame:
+    return revenue.five_year_revenue_projection(_t(spark, location), PROJECTION_YEAR, PROJECTION_YEARS)
+
+
+def projection_property_totals(spark: SparkSession, location: str) -> DataFrame:
+    return revenue.projection_property_totals(_t(spark, location), PROJECTION_YEAR, PROJECTION_YEARS)
+
+
+def annual_budget(spark: SparkSession, location: str) -> DataFrame:
+    return revenue.annual_budget(_t(spark, location), BUDGET_DATE)
