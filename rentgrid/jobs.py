@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from rentgrid.operators import areas, charges, deposits, leases, ordering
-from rentgrid.plans import occupancy, portfolio, rent_roll, revenue, sales
+from rentgrid.plans import lifecycle, occupancy, pick_lists, portfolio, rent_roll, revenue, sales
 from rentgrid.sources.tables import load_tables
 
 # As-of date of the standard point-in-time reports.
@@ -26,6 +26,10 @@ PROJECTION_YEAR = 2026
 PROJECTION_YEARS = 5
 # First month of the annual budget.
 BUDGET_DATE = dt.date(2025, 7, 1)
+# Move-in and move-out period [start, end).
+MOVE_PERIOD = (dt.date(2025, 1, 1), dt.date(2025, 7, 1))
+# Lease expiration range [start, end], both days included.
+EXPIRY_RANGE = (dt.date(2025, 7, 1), dt.date(2027, 6, 30))
 
 
 def _t(spark: SparkSession, location: str):
@@ -200,3 +204,95 @@ def projection_property_totals(spark: SparkSession, location: str) -> DataFrame:
 
 def annual_budget(spark: SparkSession, location: str) -> DataFrame:
     return revenue.annual_budget(_t(spark, location), BUDGET_DATE)
+
+
+# ---- lease lifecycle -----------------------------------------------------------
+
+def move_ins(spark: SparkSession, location: str) -> DataFrame:
+    return lifecycle.move_ins(_t(spark, location), *MOVE_PERIOD)
+
+
+def move_outs(spark: SparkSession, location: str) -> DataFrame:
+    return lifecycle.move_outs(_t(spark, location), *MOVE_PERIOD)
+
+
+def move_in_kpis(spark: SparkSession, location: str) -> DataFrame:
+    return lifecycle.move_in_kpis(_t(spark, location), *MOVE_PERIOD)
+
+
+def move_out_kpis(spark: SparkSession, location: str) -> DataFrame:
+    return lifecycle.move_out_kpis(_t(spark, location), *MOVE_PERIOD)
+
+
+def lease_expirations(spark: SparkSession, location: str) -> DataFrame:
+    return lifecycle.lease_expirations(_t(spark, location), *EXPIRY_RANGE)
+
+
+def expiration_schedule(spark: SparkSession, location: str) -> DataFrame:
+    return lifecycle.expiration_schedule(_t(spark, location), *EXPIRY_RANGE)
+
+
+def lease_list(spark: SparkSession, location: str) -> DataFrame:
+    return lifecycle.lease_list(_t(spark, location))
+
+
+def lease_list_kpis(spark: SparkSession, location: str) -> DataFrame:
+    return lifecycle.lease_list_kpis(_t(spark, location))
+
+
+def lease_headers(spark: SparkSession, location: str) -> DataFrame:
+    return lifecycle.lease_headers(_t(spark, location))
+
+
+def charge_schedule(spark: SparkSession, location: str) -> DataFrame:
+    return lifecycle.charge_schedule(_t(spark, location), REPORT_DATE)
+
+
+def letters_of_credit(spark: SparkSession, location: str) -> DataFrame:
+    return lifecycle.letters_of_credit(_t(spark, location))
+
+
+# ---- pick lists ----------------------------------------------------------------
+
+def entities(spark: SparkSession, location: str) -> DataFrame:
+    return pick_lists.entities(_t(spark, location))
+
+
+def property_types(spark: SparkSession, location: str) -> DataFrame:
+    return pick_lists.property_types(_t(spark, location))
+
+
+def property_names(spark: SparkSession, location: str) -> DataFrame:
+    return pick_lists.property_names(_t(spark, location))
+
+
+def property_areas(spark: SparkSession, location: str) -> DataFrame:
+    return pick_lists.property_areas(_t(spark, location))
+
+
+def lease_statuses(spark: SparkSession, location: str) -> DataFrame:
+    return pick_lists.lease_statuses(_t(spark, location))
+
+
+def month_to_month_values(spark: SparkSession, location: str) -> DataFrame:
+    return pick_lists.month_to_month_values(_t(spark, location))
+
+
+def charge_items(spark: SparkSession, location: str) -> DataFrame:
+    return pick_lists.charge_items(_t(spark, location), REPORT_DATE)
+
+
+def floor_plans(spark: SparkSession, location: str) -> DataFrame:
+    return pick_lists.floor_plans(_t(spark, location))
+
+
+def area_types(spark: SparkSession, location: str) -> DataFrame:
+    return pick_lists.area_types(_t(spark, location))
+
+
+def lease_names(spark: SparkSession, location: str) -> DataFrame:
+    return pick_lists.lease_names(_t(spark, location))
+
+
+def deposit_types(spark: SparkSession, location: str) -> DataFrame:
+    return pick_lists.deposit_types(_t(spark, location))
