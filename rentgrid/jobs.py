@@ -10,11 +10,13 @@ are those of the standard run; the report functions in `rentgrid.plans` and
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rentgrid.operators import areas, charges, deposits, leases, ordering
-from rentgrid.plans import lifecycle, occupancy, pick_lists, portfolio, rent_roll, revenue, sales
+from rentgrid.plans import lifecycle, occupancy, pick_lists, portfolio, rent_roll, revenue, sales, staging
+from rentgrid.session import scratch_path
 from rentgrid.sources.tables import load_tables
 
 # As-of date of the standard point-in-time reports.
@@ -296,3 +298,27 @@ def lease_names(spark: SparkSession, location: str) -> DataFrame:
 
 def deposit_types(spark: SparkSession, location: str) -> DataFrame:
     return pick_lists.deposit_types(_t(spark, location))
+
+
+# ---- staging and validation --------------------------------------------------
+
+def _run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for this run under the session's shared checkpoint location."""
+    return scratch_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def stage_sources(spark: SparkSession, location: str) -> DataFrame:
+    """Stage every landed table into a new run folder; one row of counts per table."""
+    return staging.stage_sources(spark, location, _run_folder(spark, "staged"))
+
+
+def publish_staged_views(spark: SparkSession, location: str) -> DataFrame:
+    """Stage the tables, then publish them as stg_<table> views; one row per view."""
+    target = _run_folder(spark, "staged")
+    staging.stage_sources(spark, location, target).collect()
+    return staging.publish_staged_views(spark, target)
+
+
+def validate_sources(spark: SparkSession, location: str) -> DataFrame:
+    """Check references and domain rules; quarantine violating rows in a new run folder."""
+    return staging.validate_sources(spark, location, _run_folder(spark, "validated"))

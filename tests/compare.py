@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import math
 import os
@@ -29,6 +30,8 @@ def _norm(value):
         return value
     if isinstance(value, decimal.Decimal):
         return float(value)
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(value, dict):
         return tuple(_norm(v) for v in value.values())
     if isinstance(value, (list, tuple)):
