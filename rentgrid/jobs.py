@@ -15,8 +15,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from rentgrid.operators import areas, charges, deposits, leases, ordering
-from rentgrid.plans import lifecycle, occupancy, pick_lists, portfolio, rent_roll, revenue, sales, staging
+from rentgrid.plans import (abstract, deposits as deposit_reports, lifecycle, occupancy, pick_lists, portfolio,
+                            rent_roll, revenue, sales, staging)
 from rentgrid.session import scratch_path
+from rentgrid.sources.feeds import unit_status_feed_from_units
 from rentgrid.sources.tables import load_tables
 
 # As-of date of the standard point-in-time reports.
@@ -113,6 +115,15 @@ def rent_roll_increases(spark: SparkSession, location: str) -> DataFrame:
     return rent_roll.rent_roll_increases(_t(spark, location), REPORT_DATE)
 
 
+def detailed_rent_roll(spark: SparkSession, location: str) -> DataFrame:
+    """Detailed rent roll: unit x lease x current charge x later step x invoiced deposit."""
+    return rent_roll.detailed_rent_roll(_t(spark, location), REPORT_DATE)
+
+
+def detailed_rent_roll_totals(spark: SparkSession, location: str) -> DataFrame:
+    return rent_roll.detailed_rent_roll_totals(_t(spark, location), REPORT_DATE)
+
+
 def property_rent_summary(spark: SparkSession, location: str) -> DataFrame:
     return rent_roll.property_rent_summary(_t(spark, location), REPORT_DATE)
 
@@ -322,3 +333,26 @@ def publish_staged_views(spark: SparkSession, location: str) -> DataFrame:
 def validate_sources(spark: SparkSession, location: str) -> DataFrame:
     """Check references and domain rules; quarantine violating rows in a new run folder."""
     return staging.validate_sources(spark, location, _run_folder(spark, "validated"))
+
+
+# ---- unit status, deposits and abstracts -------------------------------------
+
+def unit_statuses(spark: SparkSession, location: str) -> DataFrame:
+    """Unit status values present (served from the units table when no feed is landed)."""
+    return unit_status_feed_from_units(_t(spark, location)).select("status").distinct()
+
+
+def unit_status_filter(spark: SparkSession, location: str) -> DataFrame:
+    """The summarized rent roll restricted to units whose status is 'active', matched by unit name."""
+    t = _t(spark, location)
+    return rent_roll.summarized_rent_roll_by_unit_status(t, REPORT_DATE, unit_status_feed_from_units(t))
+
+
+def lease_deposit_list(spark: SparkSession, location: str) -> DataFrame:
+    """Deposits per lease with type, refundable flag and invoice (no refunds table landed: refund sum NULL)."""
+    return deposit_reports.lease_deposit_list(_t(spark, location))
+
+
+def lease_abstract(spark: SparkSession, location: str) -> DataFrame:
+    """Nested lease abstracts on the report date from the landed tables."""
+    return abstract.lease_abstract(_t(spark, location), REPORT_DATE)

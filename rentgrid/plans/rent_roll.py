@@ -272,3 +272,109 @@ def property_rent_summary(t: LeasingTables, D, month_to_month=None, statuses=Non
         safe_ratio(F.col("occupied_units") * F.lit(100.0), F.col("units")).alias("occupied_unit_pct"),
         safe_ratio(F.col("occupied_area") * F.lit(100.0), F.col("total_area")).alias("occupied_area_pct"),
         *charge_cols)
+
+
+DETAILED_COLUMNS = [
+    "property_id", "property_name", "unit_id", "unit_name", "area", "available", "lease_id", "lease_name",
+    "start", "lease_end", "tenant", "item_id", "amount", "frequency", "effective_date", "amount_per_area",
+    "next_increase", "next_amount", "amount_fix", "invoice_number",
+]
+
+
+def detailed_rent_roll(t: LeasingTables, D, statuses=None, items=None, floor_plans=None, month_to_month=None,
+                       deposit_rows: bool = True) -> DataFrame:
+    """Row per active unit, detailed-active lease, current charge, later step and invoiced deposit.
+
+    Units are live, of live properties, with status 'active'.  A charge's
+    current amounts are those on its latest date by D (ties kept; one-time
+    amounts only 1 to 30 days after their date); its later amounts are the
+    steps.  As the detailed roll has always done, steps are matched to a
+    charge by item (not by charge), `amount_fix` divides the amount by the
+    matched step's charge's step count, the start shown is the lease's
+    move-in, and invoiced deposits are matched by unit alone so they repeat
+    rows; `deposit_rows=False` leaves deposits out.
+    """
+    D = as_date(D)
+    d = F.lit(str(D)).cast("date")
+    units = (units_in_scope(t, floor_plans=floor_plans).where(F.col("unit_status") == F.lit("active"))
+             .select("unit_id", "property_id", "property_name", "unit_name", "available", "base_area"))
+    areas = unit_area_as_of(t, D, units=units).select("unit_id", "area")
+    leases = t.staged("leases").select("lease_id", "lease_name", "primary_tenant_id")
+    pairs = (detailed_active_lease_units(t, D, month_to_month, statuses)
+             .select("lease_id", "unit_id", F.col("shown_start").alias("start"), "lease_end")
+             .join(leases, "lease_id")
+             .join(tenant_names(t), "primary_tenant_id", "left")
+             .drop("primary_tenant_id"))
+    charges = (t.staged("lease_recurring_charges")
+               .where((F.col("terminate_date").isNull() | (F.col("terminate_date") >= d))
+                      & select_values(F.col("item_id"), items))
+               .select("charge_id", "lease_id", "unit_id", "item_id"))
+    one_time_ok = F.datediff(d, F.col("effective_date")).between(1, 30)
+    amounts = (t.staged("lease_recurring_charge_amounts")
+               .where((F.col("frequency") != F.lit("One Time")) | ((F.col("frequency") == F.lit("One Time"))
+                                                                  & one_time_ok))
+               .select("charge_id", "amount", "frequency", "effective_date"))
+    full = amounts.join(charges, "charge_id")
+    per_charge = Window.partitionBy("charge_id")
+    dated = full.withColumn("_current_date",
+                            F.max(F.when(F.col("effective_date") <= d, F.col("effective_date"))).over(per_charge))
+    current = (dated.where(F.col("effective_date") == F.col("_current_date"))
+               .select("lease_id", "unit_id", "item_id", "amount", "frequency", "effective_date").distinct())
+    steps = dated.where(F.col("effective_date") > F.col("_current_date"))
+    step_counts = steps.groupBy("charge_id").agg(F.count(F.lit(1)).alias("_steps"))
+    steps = (steps.join(step_counts, "charge_id")
+             .select("lease_id", "unit_id", "item_id", F.col("effective_date").alias("next_increase"),
+                     F.col("amount").alias("next_amount"), "_steps"))
+    leased = pairs.join(current, ["lease_id", "unit_id"], "left")
+    rows = (units.join(areas, "unit_id").join(leased, "unit_id", "left")
+            .select("property_id", "property_name", "unit_id", "unit_name", "area", "available", "lease_id",
+                    "lease_name", "start", "lease_end", F.coalesce(F.col("tenant"), F.lit("Vacant")).alias("tenant"),
+                    "item_id", "amount", "frequency", "effective_date",
+                    safe_ratio(F.col("amount"), F.col("area"), on_zero=0.0).alias("amount_per_area"))
+            .distinct())
+    rows = (rows.join(steps, ["lease_id", "unit_id", "item_id"], "left")
+            .withColumn("amount_fix", F.col("amount") / F.coalesce(F.col("_steps"), F.lit(1))))
+    if deposit_rows:
+        invoices = (t.staged("lease_deposits").where(F.col("invoice_number").isNotNull())
+                    .select("unit_id", "invoice_number"))
+        rows = rows.join(invoices, "unit_id", "left")
+    else:
+        rows = rows.withColumn("invoice_number", F.lit(None).cast("string"))
+    return rows.select(*DETAILED_COLUMNS)
+
+
+# Periods per year the detailed roll's totals recognise; other frequencies have no annual amount.
+DETAILED_ANNUAL_PERIODS = {"Monthly": 12.0, "Quarterly": 4.0, "Annually": 1.0}
+
+
+def detailed_rent_roll_totals(t: LeasingTables, D, **kwargs) -> DataFrame:
+    """The detailed roll with annual amount and rate, and per (lease name, unit) sums of the allocated amount."""
+    rows = detailed_rent_roll(t, D, **kwargs)
+    factor = None
+    for freq, periods in DETAILED_ANNUAL_PERIODS.items():
+        cond = F.col("frequency") == F.lit(freq)
+        factor = F.when(cond, F.lit(periods)) if factor is None else factor.when(cond, F.lit(periods))
+    annual = F.col("amount") * factor
+    group = Window.partitionBy("lease_name", "unit_id")
+    return (rows.withColumn("annual_amount", annual)
+            .withColumn("annual_rate", safe_ratio(F.col("annual_amount"), F.col("area"), on_zero=0.0))
+            .withColumn("lease_unit_amount_fix", F.sum("amount_fix").over(group))
+            .withColumn("lease_unit_annual_fix", F.sum(F.col("amount_fix") * factor).over(group)))
+
+
+def filter_unit_status(rows: DataFrame, feed: DataFrame, statuses=("active",)) -> DataFrame:
+    """Keep rent-roll rows whose unit's feed status is selected, matching units to the feed by name.
+
+    A unit name without a feed row drops.  Property shares were computed
+    before this filter, as the reports have always shown them.
+    """
+    from rentgrid.sources.feeds import status_by_unit_name
+    selected = (status_by_unit_name(feed).where(select_values(F.col("feed_status"), list(statuses)))
+                .select(F.col("name").alias("unit_name")))
+    return rows.join(selected, "unit_name", "left_semi")
+
+
+def summarized_rent_roll_by_unit_status(t: LeasingTables, D, feed: DataFrame, statuses=("active",),
+                                        **kwargs) -> DataFrame:
+    """The summarized rent roll restricted to units whose feed status is selected."""
+    return filter_unit_status(summarized_rent_roll(t, D, **kwargs), feed, statuses).select(*ROLL_COLUMNS)
