@@ -190,6 +190,11 @@ def dedupe_sales_entries(spark: SparkSession, location: str) -> DataFrame:
     return sales.dedupe_sales_entries(_t(spark, location))
 
 
+def sales_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """Twelve-month sales forecast per lease with a percentage-rent rule, from the report date."""
+    return sales.sales_forecast(_t(spark, location), REPORT_DATE)
+
+
 def missing_sales(spark: SparkSession, location: str) -> DataFrame:
     return sales.missing_sales(_t(spark, location), REPORT_DATE)
 

@@ -100,3 +100,50 @@ def missing_sales(t: LeasingTables, D, lease_names=None, months: int = 12) -> Da
                         .otherwise(F.lit("Not_end")))
     return rules.select("rule_id", "lease_id", "item_id", "units", "area",
                         F.array(*sales_k).alias("sales"), F.array(*status_k).alias("status"))
+
+
+# Weight of one year of history against the flat level when estimating a seasonal index:
+# an index from y years of data is shrunk toward 1 by y / (y + SEASON_PRIOR_YEARS).
+SEASON_PRIOR_YEARS = 2.0
+
+
+def monthly_sales(t: LeasingTables, before) -> DataFrame:
+    """Sales per (lease, month) of live entries dated before `before`, each id once."""
+    return (sales_entries(t, F.col("transaction_date") < date_lit(as_date(before)))
+            .groupBy("lease_id", month_start(F.col("transaction_date")).alias("month"))
+            .agg(F.sum("sales_volume").alias("sales")))
+
+
+def sales_forecast(t: LeasingTables, origin, horizon: int = 12) -> DataFrame:
+    """Forecast monthly sales per lease with a percentage-rent rule for `horizon` months after `origin`'s month.
+
+    History is the complete months before `origin`'s month.  The level is the
+    average of the lease's reported months among the last twelve (a lease
+    that began reporting recently is not diluted by months before it); it is scaled by the lease's seasonal
+    index for the calendar month (the month's average over the history against
+    the overall monthly average), shrunk toward 1 by the years of history
+    behind it, so short or noisy histories forecast close to the level.
+    Columns: lease_id, month, forecast_sales, seasonal_index.
+    """
+    origin = as_date(origin)
+    cutoff = origin.replace(day=1)
+    first = add_months(cutoff, 1)
+    history = monthly_sales(t, cutoff)
+    leases = (t.staged("leases").select("lease_id")
+              .join(t.staged("rent_percentages").select("lease_id"), "lease_id", "left_semi"))
+    level = (history.groupBy("lease_id")
+             .agg(F.avg(F.when(F.col("month") >= date_lit(add_months(cutoff, -12)), F.col("sales"))).alias("level"),
+                  F.avg("sales").alias("overall")))
+    season = (history.groupBy("lease_id", F.month("month").alias("calendar_month"))
+              .agg(F.avg("sales").alias("month_avg"), F.count(F.lit(1)).alias("years")))
+    targets = F.array(*[F.lit(add_months(first, k)) for k in range(horizon)])
+    grid = (leases.join(level, "lease_id", "left")
+            .withColumn("month", F.explode(targets))
+            .withColumn("calendar_month", F.month("month"))
+            .join(season, ["lease_id", "calendar_month"], "left"))
+    raw = F.when(F.col("overall") > 0, F.col("month_avg") / F.col("overall"))
+    weight = F.col("years") / (F.col("years") + F.lit(SEASON_PRIOR_YEARS))
+    index = F.coalesce(F.lit(1.0) + (raw - F.lit(1.0)) * weight, F.lit(1.0))
+    return grid.select("lease_id", "month",
+                       (F.coalesce(F.col("level"), F.lit(0.0)) * index).alias("forecast_sales"),
+                       index.alias("seasonal_index"))

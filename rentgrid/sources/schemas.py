@@ -91,3 +91,35 @@ REDELIVERED = frozenset({
 })
 
 TABLES = tuple(RAW_SCHEMAS)
+
+# Tables the abstracts, clause, insurance, recovery and CPI reports read when they are landed.
+OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
+    "lease_late_charges": _schema(
+        ("id", L), ("description", S), ("minimum_lease_balance", DB), ("suppress_charge_under", DB),
+        ("lease_id", L), ("process_by", S), ("created_at", TS), ("deleted_at", TS)),
+    "lease_late_charge_steps": _schema(
+        ("id", L), ("late_charge_type", S), ("grace_days", DB), ("frequency", S), ("repeat_factor", I),
+        ("calculation_type", S), ("flat_amount", DB), ("percentage", DB), ("lease_late_charge_id", L),
+        ("created_at", TS), ("deleted_at", TS)),
+    "lease_options": _schema(
+        ("id", L), ("lease_category", S), ("notification_date", D), ("expiration_date", D),
+        ("property_manager_email", S), ("description", S), ("leaseId", L), ("property_id", L), ("unit_id", L),
+        ("note", S), ("sent", B), ("created_at", TS), ("deleted_at", TS)),
+    "insurances": _schema(
+        ("id", L), ("insurance_type", S), ("company", S), ("policy_number", S), ("email_to", S),
+        ("effective_date", D), ("expiration_date", D), ("insurance_value", DB), ("lease_id", L),
+        ("property_id", L), ("notification_date", D), ("email_cc", S), ("deleted_at", TS)),
+    "lease_recovery_control": _schema(
+        ("id", L), ("name", S), ("calculation_control_base_amount", DB), ("calculation_control_base_year", S),
+        ("deleted_at", TS)),
+    "recovery_control_expense_category": _schema(
+        ("id", L), ("lease_recovery_control_id", L), ("manual_percent", DB), ("deleted_at", TS)),
+    "unit_utilities": _schema(
+        ("id", L), ("unit_id", L), ("name", S), ("description", S), ("deleted_at", TS)),
+    "lease_recurring_charge_cpi_controls": _schema(
+        ("id", L), ("lease_recurring_charge_id", L), ("next_adjustment_date", D), ("index_1", S), ("area_1", S),
+        ("floor_percent", DB), ("deleted_at", TS)),
+    "cpi_history": _schema(
+        ("id", L), ("recurring_charge_id", L), ("created_at", TS), ("charges_detail", S),
+        ("calculation_details", S), ("deleted_at", TS)),
+}
