@@ -24,9 +24,14 @@ PAIR = ["lease_id", "unit_id"]
 
 
 def lease_unit_rows(t: LeasingTables) -> DataFrame:
-    """Live lease_units rows with their live lease's columns."""
+    """Live lease_units rows with their live lease's columns.
+
+    Re-delivered copies of a bridge row are left in: every caller reduces the
+    rows to one per (lease, unit) pair with an aggregate copies do not change,
+    which saves a shuffle on the bridge id.
+    """
     leases = t.staged("leases").drop("deleted_at")
-    bridge = t.staged("lease_units").select("lease_unit_id", "lease_id", "unit_id", "unit_move_in")
+    bridge = t.staged_rows("lease_units").select("lease_unit_id", "lease_id", "unit_id", "unit_move_in")
     return bridge.join(leases, "lease_id")
 
 

@@ -32,7 +32,8 @@ def leased_rows(t: LeasingTables, D) -> DataFrame:
 def tenant_rent_concentration(t: LeasingTables, D) -> DataFrame:
     """Monthly base rent per primary tenant on D, share of the portfolio's total, and rank."""
     rows = leased_rows(t, D)
-    total = rows.agg(F.sum("monthly_rent").alias("_total")).withColumn("_one", F.lit(1))
+    # The portfolio total is an uncorrelated scalar subquery: computed once and used as a value, no join.
+    total = rows.agg(F.sum("monthly_rent")).scalar()
     per_tenant = (rows.where(F.col("primary_tenant_id").isNotNull())
                   .groupBy("primary_tenant_id")
                   .agg(F.sum("monthly_rent").alias("monthly_rent"),
@@ -40,12 +41,9 @@ def tenant_rent_concentration(t: LeasingTables, D) -> DataFrame:
     names = t.staged("tenants").select(F.col("tenant_id").alias("primary_tenant_id"),
                                        F.col("tenant_name"))
     ranked = rank_by_value(per_tenant, "monthly_rent")
-    # The portfolio total is a single row, so broadcasting it is bounded.
-    return (ranked.withColumn("_one", F.lit(1))
-            .join(F.broadcast(total), "_one")
-            .join(names, "primary_tenant_id", "left")
+    return (ranked.join(names, "primary_tenant_id", "left")
             .select(F.col("primary_tenant_id").alias("tenant_id"), "tenant_name", "leases",
-                    "monthly_rent", percent(F.col("monthly_rent"), F.col("_total")).alias("share_pct"),
+                    "monthly_rent", percent(F.col("monthly_rent"), total).alias("share_pct"),
                     "rank"))
 
 
