@@ -15,27 +15,36 @@ from rentgrid.params import as_date
 from rentgrid.sources.tables import LeasingTables
 
 
-def unit_area_as_of(t: LeasingTables, D, area_type: str = "Total",
-                    units: DataFrame | None = None) -> DataFrame:
-    """One row per live unit: unit_id, property_id, area, from_history.
+def latest_areas(t: LeasingTables, D, area_type: str = "Total") -> DataFrame:
+    """Per unit with history of the type dated by D: (unit_id, latest struct of as_of_date and area_value).
 
     The latest-date, largest-value pick is one `max` of a (date, value) struct
     per unit: structs order by date, then value, with NULL values lowest, so
     the value is NULL only when every measurement on the latest date is NULL.
-    A max ignores re-delivered copies, so the history needs no de-duplication.
+    A max ignores re-delivered copies, so the history needs no de-duplication,
+    and it is combined map-side before the shuffle.
     """
-    D = as_date(D)
-    history = (t.staged_rows("unit_square_footage_items")
-               .where((F.col("area_type") == F.lit(area_type)) & (F.col("as_of_date") <= date_lit(D)))
-               .groupBy("unit_id")
-               .agg(F.max(F.struct("as_of_date", "area_value")).alias("latest")))
+    return (t.staged_rows("unit_square_footage_items")
+            .where((F.col("area_type") == F.lit(area_type)) & (F.col("as_of_date") <= date_lit(as_date(D))))
+            .groupBy("unit_id")
+            .agg(F.max(F.struct("as_of_date", "area_value")).alias("latest")))
+
+
+def with_area(units: DataFrame, history: DataFrame) -> DataFrame:
+    """Adds area (history value, else base area) and from_history to unit rows carrying base_area."""
+    return (units.join(history, "unit_id", "left")
+            .withColumn("area", F.coalesce(F.col("latest.area_value"), F.col("base_area")))
+            .withColumn("from_history", F.col("latest.area_value").isNotNull())
+            .drop("latest"))
+
+
+def unit_area_as_of(t: LeasingTables, D, area_type: str = "Total",
+                    units: DataFrame | None = None) -> DataFrame:
+    """One row per live unit: unit_id, property_id, area, from_history."""
     if units is None:
         units = t.staged("units")
-    return (units.select("unit_id", "property_id", "base_area")
-            .join(history, "unit_id", "left")
-            .select("unit_id", "property_id",
-                    F.coalesce(F.col("latest.area_value"), F.col("base_area")).alias("area"),
-                    F.col("latest.area_value").isNotNull().alias("from_history")))
+    return (with_area(units.select("unit_id", "property_id", "base_area"), latest_areas(t, D, area_type))
+            .select("unit_id", "property_id", "area", "from_history"))
 
 
 def property_area_totals(areas: DataFrame, area_col: str = "area") -> DataFrame:

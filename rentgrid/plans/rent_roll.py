@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentgrid.functions.expressions import safe_ratio
-from rentgrid.operators.areas import unit_area_as_of, with_property_share
+from rentgrid.operators.areas import latest_areas, unit_area_as_of, with_area, with_property_share
 from rentgrid.operators.charges import (MEASURES, current_charge_amounts, future_rent_steps,
                                         normalised_totals)
 from rentgrid.operators.deposits import deposit_facts, flags_from_facts
 from rentgrid.operators.leases import PAIR, active_pairs, detailed_active_lease_units
+from rentgrid.operators.relational import area_weighted_rate
 from rentgrid.params import as_date, select_values
 from rentgrid.sources.tables import LeasingTables
 
@@ -71,10 +72,12 @@ def rent_roll_inputs(t: LeasingTables, D, floor_plans=None, month_to_month=None,
         scoped = units_in_scope(t, company_id, property_names, floor_plans)
     else:
         scoped = units_in_scope(t, company_id, property_names, floor_plans, unit_classes)
-    areas = unit_area_as_of(t, D, units=scoped)
-    units = (scoped.select("unit_id", "property_id", "property_name", "company_id", "unit_name",
-                           "floor_plan", "unit_class", "unit_status", "unit_location_id", "base_area")
-             .join(with_property_share(areas).drop("property_id"), "unit_id"))
+    # One unit frame feeds both the unit rows and the property totals, so the two
+    # branches share their scans and the area-history aggregation.
+    units = with_property_share(with_area(
+        scoped.select("unit_id", "property_id", "property_name", "company_id", "unit_name", "floor_plan",
+                      "unit_class", "unit_status", "unit_location_id", "base_area"),
+        latest_areas(t, D)))
     if share_before_class_filter and unit_classes is not None:
         units = units.where(select_values(F.col("unit_class"), unit_classes))
     active = active_pairs(t, D, ignore_end_date, month_to_month)
@@ -188,7 +191,6 @@ def rent_roll_property_subtotals(t: LeasingTables, D, floor_plans=None, month_to
                                  ignore_end_date: bool = False) -> DataFrame:
     """Per-property footer of the rent roll."""
     rows = summarized_rent_roll(t, D, floor_plans, month_to_month, ignore_end_date)
-    both = F.col("annual_rent_per_area").isNotNull() & F.col("area").isNotNull()
     zero = F.lit(0.0)
     out = (rows.groupBy("property_id")
            .agg(F.first("property_name").alias("property_name"),
@@ -196,13 +198,12 @@ def rent_roll_property_subtotals(t: LeasingTables, D, floor_plans=None, month_to
                 F.count_distinct("unit_name").alias("unit_names"),
                 F.count_if(F.col("occupancy") == F.lit("VACANT")).alias("vacant_rows"),
                 *[F.coalesce(F.sum(m), zero).alias(m) for m in MEASURES],
-                F.sum(F.when(both, F.col("annual_rent_per_area") * F.col("area"))).alias("_rate_area"),
-                F.sum(F.when(both, F.col("area"))).alias("_area"),
+                area_weighted_rate("annual_rent_per_area", "area").alias("weighted_rent_rate"),
                 F.sum("allocated_area").alias("allocated_area"),
                 F.sum("allocated_share_pct").alias("allocated_share_pct")))
     return out.select(
         "property_id", "property_name", "tenants", "unit_names", "vacant_rows", *MEASURES,
-        safe_ratio(F.col("_rate_area"), F.col("_area")).alias("weighted_rent_rate"),
+        "weighted_rent_rate",
         "allocated_area", "allocated_share_pct")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentgrid.functions.expressions import date_lit, month_start
+from rentgrid.operators.relational import distinct_names
 from rentgrid.params import add_months, as_date, select_values
 from rentgrid.sources.tables import LeasingTables
 
@@ -79,7 +80,7 @@ def missing_sales(t: LeasingTables, D, lease_names=None, months: int = 12) -> Da
                    .join(units, "unit_id")
                    .groupBy("lease_id")
                    .agg(F.count(F.lit(1)).alias("unit_count"),
-                        F.array_join(F.sort_array(F.collect_set("unit_name")), "/").alias("units"),
+                        distinct_names("unit_name", "/").alias("units"),
                         F.max("base_area").alias("area")))
     leases = t.staged("leases").where(select_values(F.col("lease_name"), lease_names)).select("lease_id")
     rules = (t.staged("rent_percentages")

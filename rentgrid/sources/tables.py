@@ -125,3 +125,15 @@ class LeasingTables:
 def load_tables(spark: SparkSession, location: str, verify: bool = False) -> LeasingTables:
     """Open the leasing tables stored under `location`."""
     return LeasingTables(spark, location, verify)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict, partitions: int,
+                    lower_id: int, upper_id: int) -> DataFrame:
+    """Read a leasing table straight from the application database, split into `partitions` id ranges.
+
+    The id bounds only shape the ranges (rows outside them are still read);
+    the declared schema's columns are selected so types match the Parquet path.
+    """
+    df = spark.read.jdbc(url, name, column="id", lowerBound=lower_id, upperBound=upper_id,
+                         numPartitions=partitions, properties=properties)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RAW_SCHEMAS[name].fields])
