@@ -34,12 +34,17 @@ DETAIL_COLUMNS = [
 ]
 
 
-def billed_charges(inputs: RentRollInputs, t: LeasingTables) -> DataFrame:
-    """Rent and other charges per lease-unit at billed amounts, times the lease's refundable-value count."""
+def billed_charges(inputs: RentRollInputs, t: LeasingTables, count_once: bool = False) -> DataFrame:
+    """Rent and other charges per lease-unit at billed amounts, times the lease's refundable-value count.
+
+    `count_once` drops the multiplier, so each charge counts once.
+    """
     zero = F.lit(0.0)
     sums = (inputs.charges.groupBy(*PAIR)
             .agg(F.sum(F.when(F.col("is_rent"), F.col("amount")).otherwise(zero)).alias("rent"),
                  F.sum(F.when(~F.col("is_rent"), F.col("amount")).otherwise(zero)).alias("other")))
+    if count_once:
+        return sums
     multiplier = deposit_facts(t).select(
         "lease_id", F.greatest(F.col("refundable_values"), F.lit(1)).alias("deposit_multiplier"))
     return (sums.join(multiplier, "lease_id", "left")
@@ -48,8 +53,8 @@ def billed_charges(inputs: RentRollInputs, t: LeasingTables) -> DataFrame:
                     (F.col("other") * F.coalesce(F.col("deposit_multiplier"), F.lit(1))).alias("other")))
 
 
-def detail_rows(t: LeasingTables, inputs: RentRollInputs) -> DataFrame:
-    rows = roll_rows(inputs).join(billed_charges(inputs, t), PAIR, "left")
+def detail_rows(t: LeasingTables, inputs: RentRollInputs, count_once: bool = False) -> DataFrame:
+    rows = roll_rows(inputs).join(billed_charges(inputs, t, count_once), PAIR, "left")
     occupied = F.col("lease_id").isNotNull()
     zero = F.lit(0.0)
     occupied_area = F.when(occupied, F.col("area")).otherwise(zero)
@@ -73,17 +78,21 @@ def detail_rows(t: LeasingTables, inputs: RentRollInputs) -> DataFrame:
 
 
 def occupancy_rows(t: LeasingTables, D, unit_classes=None, month_to_month=None,
-                   ignore_end_date: bool = False) -> DataFrame:
+                   ignore_end_date: bool = False, count_once: bool = False) -> DataFrame:
     """Detail rows with the extra columns the summaries need (status, property_area)."""
     inputs = rent_roll_inputs(t, D, month_to_month=month_to_month, ignore_end_date=ignore_end_date,
                               unit_classes=unit_classes, share_before_class_filter=True)
-    return detail_rows(t, inputs)
+    return detail_rows(t, inputs, count_once)
 
 
 def occupancy_detail(t: LeasingTables, D, unit_classes=None, month_to_month=None,
-                     ignore_end_date: bool = False) -> DataFrame:
-    """Occupied and vacant area per unit and active lease on D, raw and allocated, with charges."""
-    return occupancy_rows(t, D, unit_classes, month_to_month, ignore_end_date).select(*DETAIL_COLUMNS)
+                     ignore_end_date: bool = False, count_once: bool = False) -> DataFrame:
+    """Occupied and vacant area per unit and active lease on D, raw and allocated, with charges.
+
+    `count_once` counts each charge once instead of once per distinct
+    refundable value of the lease's deposits.
+    """
+    return occupancy_rows(t, D, unit_classes, month_to_month, ignore_end_date, count_once).select(*DETAIL_COLUMNS)
 
 
 def occupancy_summary(t: LeasingTables, D, unit_classes=None, month_to_month=None,

@@ -58,13 +58,16 @@ def dedupe_sales_entries(t: LeasingTables) -> DataFrame:
                     F.size("ids").cast("long").alias("distinct_ids")))
 
 
-def missing_sales(t: LeasingTables, D, lease_names=None, months: int = 12) -> DataFrame:
+def missing_sales(t: LeasingTables, D, lease_names=None, months: int = 12, include_silent: bool = False,
+                  count_once: bool = False) -> DataFrame:
     """Per lease and percentage-rent rule: sales and reporting status for the current and previous months.
 
     Month k (0..months) is the calendar month of D - k months; sales count from
     D - `months` months to D, so the oldest month is partial.  Sales are
     multiplied by the lease's live unit count and the status reads three spaces
     outside the rule's period, 'CER' with sales, ' * ' without, else 'Not_end'.
+    `include_silent` also lists rules whose lease reported nothing in the
+    window; `count_once` leaves sales unmultiplied by the unit count.
     """
     D = as_date(D)
     start = add_months(D, -months)
@@ -86,12 +89,12 @@ def missing_sales(t: LeasingTables, D, lease_names=None, months: int = 12) -> Da
     rules = (t.staged("rent_percentages")
              .select("rule_id", "lease_id", "item_id", "overage_start_date", "overage_end_date")
              .join(leases, "lease_id")
-             .join(monthly, "lease_id")
+             .join(monthly, "lease_id", "left" if include_silent else "inner")
              .join(lease_units, "lease_id", "left"))
     sales_k, status_k = [], []
     for k in range(months + 1):
         day = date_lit(add_months(D, -k))
-        s = F.col(f"s{k}") * F.col("unit_count")
+        s = F.col(f"s{k}") if count_once else F.col(f"s{k}") * F.col("unit_count")
         start_d, end_d = F.col("overage_start_date"), F.col("overage_end_date")
         inside = (day > start_d) & (day <= end_d)
         sales_k.append(s)

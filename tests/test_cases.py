@@ -170,3 +170,27 @@ def test_occupied_plus_vacant_is_total(spark, sf001):
     bad = (roll.groupBy("unit_id").agg(F.sum("allocated_area").alias("s"), F.first("area").alias("a"))
            .where(F.abs(F.col("s") - F.col("a")) > 1e-6).count())
     assert bad == 0
+
+
+def test_corrected_switches(spark):
+    loc = build(spark, {"properties": [{}], "units": [{}, {"name": "Unit 2"}], "tenants": [{}],
+                        "leases": [one_lease(end=dt.date(2024, 3, 10))],
+                        "lease_units": [{"lease_id": 1, "unit_id": 1}, {"lease_id": 1, "unit_id": 2}],
+                        "lease_recurring_charges": [{"lease_id": 1, "unit_id": 1, "order_entry_item_id": "RENT"},
+                                                    {"lease_id": 1, "unit_id": 2, "order_entry_item_id": "RENT"}],
+                        "lease_recurring_charge_amounts": [{"recurring_charge_id": 1, "amount": 3100.0, "effective_date": dt.date(2023, 1, 1)},
+                                                           {"recurring_charge_id": 2, "amount": 100.0, "effective_date": dt.date(2023, 1, 1)}],
+                        "rent_percentages": [{"lease_id": 1, "overage_start_date": dt.date(2023, 1, 1)}],
+                        "sales_entry": [{"lease_id": 1, "transaction_date": dt.date(2024, 5, 3), "sales_volume": 100.0}]})
+    from rentgrid.plans import sales
+    t = load_tables(spark, loc)
+    kept = revenue.annual_budget(t, "2024-01-01").first()
+    stopped = revenue.annual_budget(t, "2024-01-01", stop_at_lease_end=True).first()
+    both = revenue.annual_budget(t, "2024-01-01", per_unit=True).first()
+    assert float(kept.month_04) == 3100.0 and float(stopped.month_04) == 0.0
+    assert float(both.month_01) == 3200.0
+    doubled = sales.missing_sales(t, "2024-06-15").first().sales[1]
+    once = sales.missing_sales(t, "2024-06-15", count_once=True).first().sales[1]
+    assert (doubled, once) == (200.0, 100.0)
+    assert sales.missing_sales(t, "2023-06-15").count() == 0
+    assert sales.missing_sales(t, "2023-06-15", include_silent=True).count() == 1
