@@ -43,18 +43,21 @@ def merge_batch(spark: SparkSession, batch: DataFrame, target: str, buckets: int
     skip the markers.
     """
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    arriving = latest_versions(batch).withColumn("bucket", _bucket(buckets))
+    arriving = latest_versions(batch).withColumn("bucket", _bucket(buckets)).persist()
     upserts = arriving.where(F.col("deleted_at").isNull()).select(*TARGET_COLUMNS, "bucket")
-    touched = arriving.select("bucket").distinct()
-    markers = touched.select(*[F.lit(None).cast(dtype).alias(name) for name, dtype in MARKER_TYPES], "bucket")
+    # At most `buckets` values: the list prunes the target scan to the touched buckets.
+    touched = [r["bucket"] for r in arriving.select("bucket").distinct().collect()]
+    markers = spark.createDataFrame([(b,) for b in touched], "bucket int").select(
+        *[F.lit(None).cast(dtype).alias(name) for name, dtype in MARKER_TYPES], "bucket")
     current = existing_table(spark, target)
     new_state = upserts.unionByName(markers)
     if current is not None:
-        kept = (current.where(F.col("id").isNotNull()).select(*TARGET_COLUMNS, "bucket")
-                .join(touched, "bucket", "left_semi")
+        kept = (current.where(F.col("bucket").isin(touched) & F.col("id").isNotNull())
+                .select(*TARGET_COLUMNS, "bucket")
                 .join(arriving.select("id"), "id", "left_anti"))
         new_state = kept.unionByName(new_state)
     new_state.write.mode("overwrite").partitionBy("bucket").parquet(target)
+    arriving.unpersist()
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:

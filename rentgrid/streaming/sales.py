@@ -44,14 +44,24 @@ def sales_stream(spark: SparkSession, landing: str, files_per_batch: int | None
             .select(*INGEST_COLUMNS, F.trunc("transaction_date", "month").alias("month")))
 
 
+def touched_months(batch: DataFrame) -> list:
+    """The transaction months a batch holds (one value per month, so a short list)."""
+    return [r["month"] for r in batch.select("month").distinct().collect()]
+
+
 def _append_new(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch.persist()
         fresh = batch.dropDuplicates(["id"])
         written = existing_table(spark, table)
         if written is not None:
-            fresh = fresh.join(written.select("month", "id"), ["month", "id"], "left_anti")
+            # Only the partitions of the batch's months are read: the list prunes the scan.
+            months = touched_months(batch)
+            seen = written.where(F.col("month").isin(months)).select("month", "id")
+            fresh = fresh.join(seen, ["month", "id"], "left_anti")
         fresh.write.mode("append").partitionBy("month").parquet(table)
+        batch.unpersist()
     return write
 
 
@@ -82,9 +92,8 @@ def _upsert_months(table: str):
         updates = batch.select(*TOTALS_COLUMNS)
         current = existing_table(spark, table)
         if current is not None:
-            current = current.select(*TOTALS_COLUMNS)
-            touched = updates.select("month").distinct()
-            kept = (current.join(touched, "month", "left_semi")
+            months = touched_months(updates)
+            kept = (current.where(F.col("month").isin(months)).select(*TOTALS_COLUMNS)
                     .join(updates.select("lease_id", "month"), ["lease_id", "month"], "left_anti"))
             updates = kept.unionByName(updates)
         updates.write.mode("overwrite").partitionBy("month").parquet(table)
