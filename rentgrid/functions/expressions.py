@@ -26,7 +26,17 @@ STATUS_LABELS = {"current": "Current", "canceled": "Canceled", "terminated": "Te
 LISTED_STATUSES = ("current", "terminated", "future")
 
 
-def _by_frequency(freq: Column, values: dict, otherwise) -> Column:
+def _sql_literal(value) -> str:
+    if isinstance(value, float):
+        return f"{value!r}D"
+    return "'" + str(value).replace("'", "''") + "'"
+
+
+def _by_frequency(freq: Column | str, values: dict, otherwise) -> Column:
+    """Value by the exact text of `freq`; a column name gives one SQL CASE expression."""
+    if isinstance(freq, str):
+        cases = " ".join(f"WHEN {_sql_literal(k)} THEN {_sql_literal(v)}" for k, v in values.items())
+        return F.expr(f"CASE `{freq}` {cases} ELSE {_sql_literal(otherwise)} END")
     expr = None
     for text, value in values.items():
         cond = freq == F.lit(text)
@@ -34,21 +44,21 @@ def _by_frequency(freq: Column, values: dict, otherwise) -> Column:
     return expr.otherwise(F.lit(otherwise))
 
 
-def annual_factor(freq: Column, unknown: float = 0.0) -> Column:
+def annual_factor(freq: Column | str, unknown: float = 0.0) -> Column:
     """Billing periods per year by exact frequency text; `One Time` counts once, others give `unknown`."""
     values = {k: float(v) for k, v in PERIODS_PER_YEAR.items()}
     values[ONE_TIME] = 1.0
     return _by_frequency(freq, values, float(unknown))
 
 
-def monthly_factor(freq: Column, unknown: float = 0.0) -> Column:
+def monthly_factor(freq: Column | str, unknown: float = 0.0) -> Column:
     """Share of a month one billing amount covers: periods per year over 12; `One Time` is 1."""
     values = {k: v / 12.0 for k, v in PERIODS_PER_YEAR.items()}
     values[ONE_TIME] = 1.0
     return _by_frequency(freq, values, float(unknown))
 
 
-def status_label(status: Column) -> Column:
+def status_label(status: Column | str) -> Column:
     """Display status of a lease; anything other than the four stored values reads as the text 'null'."""
     return _by_frequency(status, STATUS_LABELS, "null")
 

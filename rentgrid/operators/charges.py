@@ -79,10 +79,10 @@ def normalised_totals(charges: DataFrame, keys=PAIR) -> DataFrame:
     rent = F.col("is_rent")
     zero = F.lit(0.0)
     return (charges.groupBy(*keys)
-            .agg(F.sum(F.when(rent, amount * monthly_factor(F.col("frequency"))).otherwise(zero)).alias("monthly_rent"),
-                 F.sum(F.when(~rent, amount * monthly_factor(F.col("frequency"))).otherwise(zero)).alias("monthly_other"),
-                 F.sum(F.when(rent, amount * annual_factor(F.col("frequency"))).otherwise(zero)).alias("annual_rent"),
-                 F.sum(F.when(~rent, amount * annual_factor(F.col("frequency"))).otherwise(zero)).alias("annual_other")))
+            .agg(F.sum(F.when(rent, amount * monthly_factor("frequency")).otherwise(zero)).alias("monthly_rent"),
+                 F.sum(F.when(~rent, amount * monthly_factor("frequency")).otherwise(zero)).alias("monthly_other"),
+                 F.sum(F.when(rent, amount * annual_factor("frequency")).otherwise(zero)).alias("annual_rent"),
+                 F.sum(F.when(~rent, amount * annual_factor("frequency")).otherwise(zero)).alias("annual_other")))
 
 
 MEASURES = ["monthly_rent", "monthly_other", "annual_rent", "annual_other"]

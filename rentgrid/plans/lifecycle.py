@@ -153,7 +153,7 @@ def lease_headers(t: LeasingTables) -> DataFrame:
                                          F.col("tenant_name").alias("tenant"), "email", "balance")
     return (t.staged("leases").join(props, "property_id").join(tenants, "primary_tenant_id")
             .select("lease_id", "lease_name", "property_id", "lease_start", "lease_end", "move_in",
-                    status_label(F.col("lease_status")).alias("status_label"),
+                    status_label("lease_status").alias("status_label"),
                     yes_no(F.col("month_to_month")).alias("month_to_month_label"),
                     "tenant", "email", "balance"))
 
@@ -183,7 +183,7 @@ def charge_schedule(t: LeasingTables, D, ignore_end_date: bool = False, month_to
     units = t.staged("units").select("unit_id", "base_area")
     rows = rows.join(units, "unit_id", "left")
     freq = F.col("frequency")
-    annual = F.col("amount") * annual_factor(freq, unknown=1.0)
+    annual = F.col("amount") * annual_factor("frequency", unknown=1.0)
     known_periodic = freq.isin(list(PERIODS_PER_YEAR))
     monthly = F.when(known_periodic, annual / F.lit(12.0)).otherwise(F.col("amount"))
     rounded = F.round(F.col("base_area"), 0)

@@ -54,7 +54,7 @@ def lease_statuses(t: LeasingTables) -> DataFrame:
     """Non-null statuses of live leases having a live unit, with their display label."""
     return (_leases_with_live_unit(t).where(F.col("lease_status").isNotNull())
             .select(F.col("lease_status").alias("status")).distinct()
-            .withColumn("label", status_label(F.col("status"))))
+            .withColumn("label", status_label("status")))
 
 
 def month_to_month_values(t: LeasingTables) -> DataFrame:

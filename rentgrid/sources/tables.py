@@ -50,18 +50,18 @@ def to_int(column: Column) -> Column:
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
-    """Rename a live table to its staged names and apply the staging casts."""
+    """Rename a live table to its staged names and apply the staging casts (one projection)."""
     renames = STAGED_NAMES[name]
-    cols = []
+    exprs = []
     for raw in df.columns:
         target = renames.get(raw, raw)
-        col = F.col(f"`{raw}`")
         if target == "company_id":
-            col = to_int(F.col(raw))
+            exprs.append(f"try_cast(`{raw}` AS INT) AS `{target}`")
         elif name == "units" and raw == "floorplan":
-            col = F.coalesce(F.col(raw), F.lit(" "))
-        cols.append(col.alias(target))
-    return df.select(*cols)
+            exprs.append(f"coalesce(`{raw}`, ' ') AS `{target}`")
+        else:
+            exprs.append(f"`{raw}` AS `{target}`")
+    return df.selectExpr(*exprs)
 
 
 def keep_live(df: DataFrame) -> DataFrame:
