@@ -120,3 +120,26 @@ def days_in_month(d: Column) -> Column:
 
 def date_lit(value) -> Column:
     return F.lit(str(value)).cast("date")
+
+
+def in_period(column: Column, lo, hi, closed: str = "both") -> Column:
+    """`column` within [lo, hi] ("both"), (lo, hi) ("neither") or [lo, hi) ("left")."""
+    lo_c, hi_c = date_lit(lo), date_lit(hi)
+    if closed == "both":
+        return (column >= lo_c) & (column <= hi_c)
+    if closed == "neither":
+        return (column > lo_c) & (column < hi_c)
+    if closed == "left":
+        return (column >= lo_c) & (column < hi_c)
+    raise ValueError(closed)
+
+
+def any_date_in_period(columns: list[Column], lo, hi) -> Column:
+    """Some date is before `hi` and some date, possibly another, is on or after `lo` (NULLs ignored)."""
+    return (F.least(*columns) < date_lit(hi)) & (F.greatest(*columns) >= date_lit(lo))
+
+
+def period_label(d: Column, style: str = "month_year") -> Column:
+    """Period captions: 'Jan, 26' (month_year), 'Jan, 2026' (month_full_year), '2026-01' (year_month)."""
+    patterns = {"month_year": "MMM, yy", "month_full_year": "MMM, yyyy", "year_month": "yyyy-MM"}
+    return F.date_format(d, patterns[style])

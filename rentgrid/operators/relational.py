@@ -72,3 +72,14 @@ def area_weighted_rate(rate: str, area: str) -> Column:
     weighted = F.sum(F.when(both, F.col(rate) * F.col(area)))
     total = F.sum(F.when(both, F.col(area)))
     return F.when(total != 0, weighted / total)
+
+
+def order_report(df: DataFrame, keys: list[str], natural: list[str] = ()) -> DataFrame:
+    """Final report order: `keys` ascending with NULLs last; columns in `natural` sort naturally.
+
+    A global sort is range-partitioned by Spark, so it stays parallel; apply it
+    once, last, and only when the output order matters.
+    """
+    from rentgrid.functions.expressions import natural_key
+    order = [natural_key(F.col(k)).asc_nulls_last() if k in natural else F.col(k).asc_nulls_last() for k in keys]
+    return df.orderBy(*order)

@@ -50,9 +50,15 @@ def _leases_with_live_unit(t: LeasingTables) -> DataFrame:
     return t.staged("leases").join(bridge, "lease_id", "left_semi")
 
 
-def lease_statuses(t: LeasingTables) -> DataFrame:
-    """Non-null statuses of live leases having a live unit, with their display label."""
-    return (_leases_with_live_unit(t).where(F.col("lease_status").isNotNull())
+def lease_statuses(t: LeasingTables, with_end_only: bool = False) -> DataFrame:
+    """Non-null statuses of live leases having a live unit, with their display label.
+
+    `with_end_only` lists statuses of leases with an end date only (the expiration report's list).
+    """
+    leases = _leases_with_live_unit(t)
+    if with_end_only:
+        leases = leases.where(F.col("lease_end").isNotNull())
+    return (leases.where(F.col("lease_status").isNotNull())
             .select(F.col("lease_status").alias("status")).distinct()
             .withColumn("label", status_label("status")))
 
@@ -85,11 +91,17 @@ def area_types(t: LeasingTables) -> DataFrame:
             .select("unit_class", F.col("area_type").alias("square_footage_type")).distinct())
 
 
-def lease_names(t: LeasingTables) -> DataFrame:
-    """(status, lease_name) of live leases carrying at least one live charge."""
-    charges = t.staged("lease_recurring_charges").select("lease_id")
-    return (t.staged("leases").join(charges, "lease_id", "left_semi")
-            .select(F.col("lease_status").alias("status"), "lease_name").distinct())
+def lease_names(t: LeasingTables, having: str = "charges") -> DataFrame:
+    """(status, lease_name) of live leases carrying a live charge (`having="charges"`),
+    a live deposit (`"deposits"`), or all live leases (`"all"`)."""
+    leases = t.staged("leases")
+    if having == "charges":
+        leases = leases.join(t.staged("lease_recurring_charges").select("lease_id"), "lease_id", "left_semi")
+    elif having == "deposits":
+        leases = leases.join(t.staged("lease_deposits").select("lease_id"), "lease_id", "left_semi")
+    elif having != "all":
+        raise ValueError(having)
+    return leases.select(F.col("lease_status").alias("status"), "lease_name").distinct()
 
 
 def deposit_types(t: LeasingTables) -> DataFrame:

@@ -50,3 +50,24 @@ def test_budget_export_layout(spark, sf0001, tmp_path):
     assert header[:3] == ["DONOTIMPORT", "BUDGET_ID", "ACCOUNT_NUMBER"]
     assert header[11] == "Month Ended July 2025" and header[-1] == "Month Ended June 2026"
     assert spark.read.option("header", True).csv(out).count() == budget.count()
+
+
+def test_period_helpers_and_order(spark):
+    import datetime as dt
+    from rentgrid.functions.expressions import any_date_in_period, in_period, period_label
+    df = spark.createDataFrame([(dt.date(2025, 1, 1), None, dt.date(2024, 12, 1)), (dt.date(2025, 7, 1), None, None)],
+                               "a date, b date, c date")
+    got = df.select(in_period(F.col("a"), "2025-01-01", "2025-07-01", "left").alias("x"),
+                    any_date_in_period([F.col("a"), F.col("b"), F.col("c")], "2025-01-01", "2025-07-01").alias("y"),
+                    period_label(F.col("a")).alias("l")).collect()
+    assert [(r.x, r.y, r.l) for r in got] == [(True, True, "Jan, 25"), (False, False, "Jul, 25")]
+    names = spark.createDataFrame([("Unit 10",), ("Unit 2",), (None,)], "n string")
+    assert [r.n for r in relational.order_report(names, ["n"], natural=["n"]).collect()] == ["Unit 2", "Unit 10", None]
+
+
+def test_pick_list_variants(spark, sf0001):
+    from rentgrid.plans import pick_lists
+    t = load_tables(spark, sf0001)
+    assert pick_lists.lease_names(t, "all").count() >= pick_lists.lease_names(t, "charges").count()
+    assert pick_lists.lease_names(t, "deposits").count() > 0
+    assert pick_lists.lease_statuses(t, with_end_only=True).count() <= pick_lists.lease_statuses(t).count()
