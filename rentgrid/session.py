@@ -73,3 +73,32 @@ def checkpoint_location(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder for a job's own tables."""
     return os.path.join(checkpoint_location(spark), name)
+
+
+# Target bytes of input per shuffle partition when sizing a run from its input.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, location: str) -> int:
+    """Total size of the files under `location`, from the file system's summary (no data read)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(path).getLength())
+
+
+def partitions_for(total_bytes: int, cores: int, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Shuffle partitions for a run: enough for ~target_bytes each, never fewer than the cores."""
+    return max(cores, -(-total_bytes // target_bytes))
+
+
+def configure_for_input(spark: SparkSession, location: str, cores: int | None = None) -> int:
+    """Size `spark.sql.shuffle.partitions` from the input under `location`.
+
+    Adaptive execution then coalesces small partitions and splits skewed ones,
+    so the initial count only has to be large enough for the biggest shuffle.
+    """
+    cores = cores or spark.sparkContext.defaultParallelism
+    n = partitions_for(input_bytes(spark, location), cores)
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    return n
