@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentgrid.functions.expressions import natural_key
+from rentgrid.session import checkpoint_location
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -43,25 +44,31 @@ def rank_by_value(df: DataFrame, value: str, out: str = "rank", descending: bool
                   partitions: int | None = None) -> DataFrame:
     """Adds `out` = 1 + number of rows whose `value` is larger (smaller if ascending); ties share a rank.
 
-    Rows are range-partitioned by the value, which keeps equal values in one
-    range partition; each is ranked locally and shifted by the row count of the
-    earlier partitions.  The per-partition totals table has at most
-    `partitions` rows.  The value is computed once, below the range exchange
-    that both branches read, so floating-point sums are never re-evaluated and
-    compared.
+    Rows are first counted per distinct value, so a value shared by a large
+    share of the rows is one row; the distinct values are range-partitioned,
+    given running counts within each range partition, and shifted by the
+    totals of the earlier partitions (a table with one row per range
+    partition).  The ranks are joined back on the value.  The input is
+    checkpointed to the session's checkpoint folder first, so the value the
+    ranks are computed from and the value they are joined back on are the same
+    stored numbers (a floating-point sum re-evaluated could differ in its last
+    bit).
     """
     n = _partitions(df, partitions)
-    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    ranged = df.repartitionByRange(n, order).withColumn("_pid", F.spark_partition_id())
-    totals = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_total"))
+    checkpoint_location(df.sparkSession)
+    base = df.checkpoint(eager=True)
+    order = F.col(value).desc() if descending else F.col(value).asc()
+    counts = base.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = counts.repartitionByRange(n, order).withColumn("_pid", F.spark_partition_id())
+    before = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    totals = ranged.groupBy("_pid").agg(F.sum("_n").alias("_total"))
     # One row per range partition: the running total over partitions needs no key.
     prior = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", F.coalesce(F.sum("_total").over(prior), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy("_pid").orderBy(order)
-    return (ranged.withColumn("_local", F.rank().over(local))
-            .join(F.broadcast(offsets), "_pid")
-            .withColumn(out, (F.col("_local") + F.col("_offset")).cast("long"))
-            .drop("_pid", "_local", "_offset"))
+    ranks = (ranged.join(F.broadcast(offsets), "_pid")
+             .select(value, (F.lit(1) + F.col("_before") + F.col("_offset")).cast("long").alias(out)))
+    return base.join(ranks, value, "left")
 
 
 def natural_unit_order(units: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -84,7 +84,7 @@ def test_natural_order_small_names(spark):
 
 def test_rank_by_value_splits_ties(spark):
     from rentgrid.operators.ordering import rank_by_value
-    vals = [5.0, 3.0, 5.0, 1.0, 3.0, 3.0, 0.0, 0.0, 9.0]
+    vals = [5.0, 3.0, 5.0, 1.0, 3.0, 3.0, 0.0, 0.0, 9.0] + [0.0] * 50
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id long, v double")
     got = {r.id: r.rank for r in rank_by_value(df, "v", partitions=4).collect()}
     want = {i: 1 + sum(1 for w in vals if w > v) for i, v in enumerate(vals)}
