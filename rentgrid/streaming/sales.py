@@ -4,17 +4,16 @@ Entries land as Parquet files in arrival order (`created_at`).  Two streaming
 jobs read them with the declared schema:
 
 * `start_sales_ingest` appends new entries to a sales table partitioned by
-  transaction month.  Each micro-batch drops soft-deleted rows and copies
-  within the batch, then anti-joins the table on (month, id), so an id already
-  written is dropped whether it arrives in a later batch, after a restart, or
-  in a batch replayed after a failure.  The month is part of the join key, so
-  only the table's partitions for the batch's months are read.
+  transaction month.  Re-delivered copies share their `created_at`, so they
+  are dropped by the state store within a watermark on it (state bounded by
+  the arrival rate); Spark's file sink commits each batch once, so a restart
+  or a replayed batch writes nothing twice.  Entries late by transaction date
+  go to their transaction month.
 * `start_monthly_totals` keeps sales per (lease, transaction month) as
-  streaming state.  Re-delivered copies share their `created_at`, so copies
-  are dropped within a watermark on it; the per-key totals are updated as late
-  entries arrive (late by transaction date, not by arrival) and each batch's
-  updated keys are upserted into a totals table partitioned by month, by
-  rewriting only the months touched.
+  streaming state over the same de-duplicated entries; the per-key totals are
+  updated as late entries arrive and each batch's updated keys are upserted
+  into a totals table partitioned by month, by rewriting only the months
+  touched.
 
 Both keep their progress in a checkpoint folder, which must be on shared
 storage on a cluster, so a stopped job resumes without loss or duplication.
@@ -30,8 +29,9 @@ from rentgrid.sources.schemas import RAW_SCHEMAS
 from rentgrid.streaming.tables import existing_table
 
 INGEST_COLUMNS = ["id", "lease_id", "transaction_date", "sales_volume", "created_at"]
-# How long a re-delivered copy may trail its first arrival in arrival time.
-COPY_WINDOW = "1 day"
+# How long a re-delivered copy may trail its first arrival in arrival time; entries arriving
+# further out of arrival order than this would be treated as late, so it is kept generous.
+COPY_WINDOW = "7 days"
 
 
 def sales_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -49,27 +49,28 @@ def touched_months(batch: DataFrame) -> list:
     return [r["month"] for r in batch.select("month").distinct().collect()]
 
 
-def _append_new(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        fresh = batch.dropDuplicates(["id"])
-        written = existing_table(spark, table)
-        if written is not None:
-            # Only the partitions of the batch's months are read: the list prunes the scan.
-            months = touched_months(batch)
-            seen = written.where(F.col("month").isin(months)).select("month", "id")
-            fresh = fresh.join(seen, ["month", "id"], "left_anti")
-        fresh.write.mode("append").partitionBy("month").parquet(table)
-        batch.unpersist()
-    return write
+def new_entries(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """Live entries with re-delivered copies dropped, as a stream.
+
+    Copies of an entry share its `created_at`, so they arrive within
+    `COPY_WINDOW` of each other in arrival order; the state store keeps each
+    id only that long, so its size follows the arrival rate, not the table.
+    """
+    return (sales_stream(spark, landing, files_per_batch)
+            .withWatermark("created_at", COPY_WINDOW)
+            .dropDuplicatesWithinWatermark(["id"]))
 
 
 def start_sales_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
                        files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start the ingest stream from `landing` into the month-partitioned `table`."""
-    writer = (sales_stream(spark, landing, files_per_batch).writeStream
-              .foreachBatch(_append_new(table))
+    """Start the ingest stream from `landing` into the month-partitioned Parquet `table`.
+
+    The file sink commits each micro-batch through its metadata log, so a
+    batch replayed after a failure or restart is not written twice.
+    """
+    writer = (new_entries(spark, landing, files_per_batch).writeStream
+              .format("parquet").outputMode("append").partitionBy("month")
+              .option("path", table)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -104,10 +105,7 @@ def _upsert_months(table: str):
 def start_monthly_totals(spark: SparkSession, landing: str, table: str, checkpoint: str,
                          files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the streaming (lease, month) totals from `landing`, upserted into `table`."""
-    entries = (sales_stream(spark, landing, files_per_batch)
-               .withWatermark("created_at", COPY_WINDOW)
-               .dropDuplicatesWithinWatermark(["id"]))
-    totals = (entries.groupBy("lease_id", "month")
+    totals = (new_entries(spark, landing, files_per_batch).groupBy("lease_id", "month")
               .agg(F.sum("sales_volume").alias("sales"), F.count(F.lit(1)).alias("entries")))
     writer = (totals.writeStream.outputMode("update")
               .foreachBatch(_upsert_months(table))
