@@ -44,18 +44,16 @@ def monthly_sales_by_lease(t: LeasingTables) -> DataFrame:
 def dedupe_sales_entries(t: LeasingTables) -> DataFrame:
     """Sales reported more than once: entries of one lease equal in date and volume.
 
-    Copies of one id are first counted per id, so each group holds one row per
-    distinct id before the ids are collected.
+    One aggregation per (lease, date, volume) counts rows and collects the set
+    of distinct ids; both combine map-side, so re-delivered copies of an id
+    collapse before the shuffle and a group carries each id once.
     """
     keys = ["lease_id", "transaction_date", "sales_volume"]
-    per_id = (t.staged_rows("sales_entry")
-              .groupBy(*keys, "sale_id").agg(F.count(F.lit(1)).alias("_copies")))
-    groups = (per_id.groupBy(*keys)
-              .agg(F.sum("_copies").alias("copies"),
-                   F.sort_array(F.collect_list("sale_id")).alias("ids")))
+    groups = (t.staged_rows("sales_entry")
+              .groupBy(*keys)
+              .agg(F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_set("sale_id")).alias("ids")))
     return (groups.where(F.col("copies") > 1)
-            .select(*keys, "ids", F.col("copies").cast("long").alias("copies"),
-                    F.size("ids").cast("long").alias("distinct_ids")))
+            .select(*keys, "ids", "copies", F.size("ids").cast("long").alias("distinct_ids")))
 
 
 def missing_sales(t: LeasingTables, D, lease_names=None, months: int = 12, include_silent: bool = False,
