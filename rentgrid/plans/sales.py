@@ -44,16 +44,19 @@ def monthly_sales_by_lease(t: LeasingTables) -> DataFrame:
 def dedupe_sales_entries(t: LeasingTables) -> DataFrame:
     """Sales reported more than once: entries of one lease equal in date and volume.
 
-    One aggregation per (lease, date, volume) counts rows and collects the set
-    of distinct ids; both combine map-side, so re-delivered copies of an id
-    collapse before the shuffle and a group carries each id once.
+    A first aggregation only counts rows per (lease, date, volume), a cheap
+    map-side-combined count; ids are then collected for the few groups with
+    more than one row, picked out by a semi join (NULL volumes match each
+    other), so no id list is built for the great majority of single entries.
     """
     keys = ["lease_id", "transaction_date", "sales_volume"]
-    groups = (t.staged_rows("sales_entry")
-              .groupBy(*keys)
+    rows = t.staged_rows("sales_entry").select(*keys, "sale_id")
+    repeated = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                .select(*[F.col(k).alias(f"_{k}") for k in keys]))
+    matched = rows.join(repeated, [rows[k].eqNullSafe(repeated[f"_{k}"]) for k in keys], "left_semi")
+    groups = (matched.groupBy(*keys)
               .agg(F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_set("sale_id")).alias("ids")))
-    return (groups.where(F.col("copies") > 1)
-            .select(*keys, "ids", "copies", F.size("ids").cast("long").alias("distinct_ids")))
+    return groups.select(*keys, "ids", "copies", F.size("ids").cast("long").alias("distinct_ids"))
 
 
 def missing_sales(t: LeasingTables, D, lease_names=None, months: int = 12, include_silent: bool = False,
