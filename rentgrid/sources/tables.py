@@ -101,7 +101,7 @@ class LeasingTables:
         """Live rows, one per id (re-delivered copies are exact, so any copy will do)."""
         key = ("live", name)
         if key not in self._cache:
-            df = keep_live(self.raw(name))
+            df = self.live_rows(name)
             if name in REDELIVERED:
                 df = df.dropDuplicates(["id"])
             self._cache[key] = df
@@ -109,7 +109,10 @@ class LeasingTables:
 
     def live_rows(self, name: str) -> DataFrame:
         """Live rows with copies left in, for callers whose aggregate ignores copies (max, min, any)."""
-        return keep_live(self.raw(name))
+        key = ("live_rows", name)
+        if key not in self._cache:
+            self._cache[key] = keep_live(self.raw(name))
+        return self._cache[key]
 
     def staged(self, name: str) -> DataFrame:
         key = ("staged", name)
@@ -119,7 +122,10 @@ class LeasingTables:
 
     def staged_rows(self, name: str) -> DataFrame:
         """Staged names over live rows with copies left in (see `live_rows`)."""
-        return stage(self.live_rows(name), name)
+        key = ("staged_rows", name)
+        if key not in self._cache:
+            self._cache[key] = stage(self.live_rows(name), name)
+        return self._cache[key]
 
 
 def load_tables(spark: SparkSession, location: str, verify: bool = False) -> LeasingTables:
