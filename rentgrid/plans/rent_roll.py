@@ -38,10 +38,11 @@ ROLL_COLUMNS = [
 
 
 def units_in_scope(t: LeasingTables, company_id=None, property_names=None, floor_plans=None,
-                   unit_classes=None) -> DataFrame:
-    """Live units of live properties, with the property columns the reports show."""
+                   unit_classes=None, entities=None) -> DataFrame:
+    """Live units of live properties in scope (company, entities, property names), with property columns."""
     props = (t.staged("properties")
              .where(select_values(F.col("company_id"), None if company_id is None else [company_id])
+                    & select_values(F.col("entity_id"), entities)
                     & select_values(F.col("property_name"), property_names))
              .select("property_id", "property_name", "company_id"))
     return (t.staged("units")
