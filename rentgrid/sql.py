@@ -1,4 +1,4 @@
-"""Reference SQL for the reports, as independent statements over the raw tables.
+"""SQL statements of the reports, written independently of the DataFrame code, over the raw tables.
 
 Each report that can be stated in plain SQL has a `<report>.sql` file beside its
 module.  The SQL is written separately from the DataFrame code and states what
@@ -63,7 +63,7 @@ def _order(name: str, seen: list[str], visiting: set[str]) -> None:
     seen.append(name)
 
 
-def reference_sql(name: str, **params) -> str:
+def report_sql(name: str, **params) -> str:
     """One DuckDB statement computing report `name` over the raw tables."""
     order: list[str] = []
     _order(name, order, set())

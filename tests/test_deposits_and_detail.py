@@ -9,7 +9,7 @@ from rentgrid import jobs
 from rentgrid.plans import deposits
 from rentgrid.sources.feeds import DEPOSIT_INVOICES_SCHEMA, DEPOSIT_REFUNDS_SCHEMA
 from rentgrid.sources.tables import load_tables
-from rentgrid.sql import reference_sql
+from rentgrid.sql import report_sql
 from tests.compare import assert_same
 
 CASES = [("detailed_rent_roll", None), ("unit_statuses", None), ("unit_status_filter", ["unit_id", "lease_id"]),
@@ -21,7 +21,7 @@ CASES = [("detailed_rent_roll", None), ("unit_statuses", None), ("unit_status_fi
 def test_matches_sql(spark, request, which, name, key):
     location = request.getfixturevalue(which)
     df = getattr(jobs, name)(spark, location)
-    assert assert_same(df, reference_sql(name, D="2025-06-15"), location, key) > 0
+    assert assert_same(df, report_sql(name, D="2025-06-15"), location, key) > 0
 
 
 def test_detailed_totals_sum_allocated_amounts(spark, sf001):

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from rentgrid import jobs
-from rentgrid.sql import reference_sql
+from rentgrid.sql import report_sql
 from tests.compare import assert_same, duck
 
 D = "2025-06-15"
@@ -34,7 +34,7 @@ CASES = [
 def test_matches_sql(spark, request, which, name, key):
     location = request.getfixturevalue(which)
     df = getattr(jobs, name)(spark, location)
-    n = assert_same(df, reference_sql(name, D=D, YEAR=2024), location, key)
+    n = assert_same(df, report_sql(name, D=D, YEAR=2024), location, key)
     assert n > 0
 
 
@@ -93,7 +93,7 @@ def test_rank_by_value_splits_ties(spark):
 
 def test_approx_quantiles_within_bounds(spark, sf001):
     got = {r.property_id: r for r in jobs.approx_rent_per_area_quantiles(spark, sf001).collect()}
-    sql = reference_sql("summarized_rent_roll", D=D)
+    sql = report_sql("summarized_rent_roll", D=D)
     rows = duck(sf001).execute(
         f"SELECT property_id, annual_rent_per_area FROM ({sql}) WHERE lease_id IS NOT NULL AND area > 0").fetchall()
     values = {}
@@ -114,7 +114,7 @@ def test_approx_quantiles_within_bounds(spark, sf001):
 def test_approx_distinct_tenants_close(spark, sf001):
     got = {r.property_id: r for r in jobs.approx_distinct_tenants(spark, sf001).collect()}
     con = duck(sf001)
-    active = reference_sql("active_lease_units", D=D)
+    active = report_sql("active_lease_units", D=D)
     exact_t = dict(con.execute(
         f"""SELECT p.id, count(DISTINCT l.primaryTenantId) FROM (SELECT DISTINCT * FROM properties WHERE deleted_at IS NULL) p
             LEFT JOIN (SELECT DISTINCT * FROM units WHERE deleted_at IS NULL) u ON u.property_id = p.id

@@ -3,7 +3,7 @@
 import pytest
 
 from rentgrid import jobs
-from rentgrid.sql import reference_sql
+from rentgrid.sql import report_sql
 from tests.compare import assert_same
 
 D = "2025-06-15"
@@ -31,5 +31,5 @@ CASES = [
 def test_matches_sql(spark, request, which, name, key):
     location = request.getfixturevalue(which)
     df = getattr(jobs, name)(spark, location)
-    n = assert_same(df, reference_sql(name, D=D), location, key)
+    n = assert_same(df, report_sql(name, D=D), location, key)
     assert n > 0

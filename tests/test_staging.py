@@ -9,7 +9,7 @@ from rentgrid.plans import staging
 from rentgrid.session import scratch_path
 from rentgrid.sources.schemas import TABLES
 from rentgrid.sources.tables import SchemaMismatch, check_schema
-from rentgrid.sql import reference_sql
+from rentgrid.sql import report_sql
 from tests.compare import assert_same, duck
 
 
@@ -20,7 +20,7 @@ from tests.compare import assert_same, duck
 def test_matches_sql(spark, request, which, name, key):
     location = request.getfixturevalue(which)
     df = getattr(jobs, name)(spark, location)
-    assert assert_same(df, reference_sql(name, D="2025-06-15"), location, key) > 0
+    assert assert_same(df, report_sql(name, D="2025-06-15"), location, key) > 0
 
 
 def test_staged_tables_are_renamed_and_idempotent(spark, odd_dir):
