@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rentgrid.operators.leases import active_pairs
 from rentgrid.plans.deposits import lease_deposit_list
 from rentgrid.plans.lifecycle import charge_schedule, lease_headers
 from rentgrid.sources.tables import LeasingTables
@@ -30,7 +31,7 @@ def lease_abstract(t: LeasingTables, D, refunds: DataFrame | None = None, totals
     `recoveries`, `utilities`) to DataFrames keyed by lease_id.
     """
     charges = charge_schedule(t, D, keep_without_charges=False)
-    active = charge_schedule(t, D).select("lease_id").distinct()
+    active = active_pairs(t, D).select("lease_id")
     header = lease_headers(t).join(active, "lease_id", "left_semi")
     charge_list = lookup_all(
         charges, "lease_id",
