@@ -53,3 +53,31 @@ def lease_abstract(t: LeasingTables, D, refunds: DataFrame | None = None, totals
         out = (out.withColumn("deposit_paid", F.lit(None).cast("double"))
                .withColumn("deposit_balance", F.lit(None).cast("double")))
     return out
+
+
+def abstract_children(t: LeasingTables, late_charges: DataFrame | None = None, late_steps: DataFrame | None = None,
+                      options: DataFrame | None = None, recovery_controls: DataFrame | None = None,
+                      recovery_categories: DataFrame | None = None, utilities: DataFrame | None = None,
+                      deleted_as_of=None) -> dict[str, DataFrame]:
+    """Child lists for `lease_abstract` from the extra tables that are landed.
+
+    With `deleted_as_of`, late-fee terms and clauses deleted on or after that
+    date are still listed, so an abstract shows the lease as it stood then.
+    """
+    from rentgrid.plans import lease_terms
+
+    children: dict[str, DataFrame] = {}
+    if late_charges is not None and late_steps is not None:
+        children["late_terms"] = (lease_terms.late_charge_terms(t, late_charges, late_steps, as_of=deleted_as_of)
+                                  .drop("description", "minimum_lease_balance", "suppress_charge_under"))
+    if options is not None:
+        children["clauses"] = (lease_terms.lease_clauses(t, options, as_of=deleted_as_of)
+                               .select("lease_id", "clause_id", "category", "expiration_date", "unit_name", "note"))
+    if recovery_controls is not None and recovery_categories is not None:
+        children["recoveries"] = (lease_terms.recovery_terms(t, recovery_controls, recovery_categories)
+                                  .select("lease_id", "charge_id", "item_id", "control_name",
+                                          "calculation_control_base_year", "base_amount_text", "manual_percent"))
+    if utilities is not None:
+        children["utilities"] = (lease_terms.lease_utilities(t, utilities)
+                                 .select("lease_id", "unit_name", "utility_name", "utility_description"))
+    return children
