@@ -33,9 +33,8 @@ def latest_areas(t: LeasingTables, D, area_type: str = "Total") -> DataFrame:
 def with_area(units: DataFrame, history: DataFrame) -> DataFrame:
     """Adds area (history value, else base area) and from_history to unit rows carrying base_area."""
     return (units.join(history, "unit_id", "left")
-            .withColumn("area", F.coalesce(F.col("latest.area_value"), F.col("base_area")))
-            .withColumn("from_history", F.col("latest.area_value").isNotNull())
-            .drop("latest"))
+            .select(*units.columns, F.coalesce(F.col("latest.area_value"), F.col("base_area")).alias("area"),
+                    F.col("latest.area_value").isNotNull().alias("from_history")))
 
 
 def unit_area_as_of(t: LeasingTables, D, area_type: str = "Total",

@@ -63,14 +63,16 @@ def active_pairs(t: LeasingTables, D, ignore_end_date: bool = False,
     rows = (lease_unit_rows(t)
             .where(standard_rule(D, ignore_end_date)
                    & month_to_month_filter(F.col("month_to_month"), month_to_month)
-                   & select_values(F.col("lease_status"), statuses))
-            .withColumn("unit_move_in", F.coalesce(F.col("unit_move_in"), F.col("lease_start"))))
+                   & select_values(F.col("lease_status"), statuses)))
+    rows = rows.select(*[F.coalesce(F.col("unit_move_in"), F.col("lease_start")).alias(c) if c == "unit_move_in"
+                         else F.col(c) for c in rows.columns])
     lease_cols = ["property_id", "lease_status", "lease_start", "lease_end", "lease_name",
                   "primary_tenant_id", "month_to_month"]
-    return (rows.groupBy(*PAIR, *lease_cols)
-            .agg(F.min("unit_move_in").alias("unit_move_in"))
-            .withColumnRenamed("lease_status", "status")
-            .withColumn("month_to_month", F.coalesce(F.col("month_to_month"), F.lit(False))))
+    grouped = rows.groupBy(*PAIR, *lease_cols).agg(F.min("unit_move_in").alias("unit_move_in"))
+    return grouped.select(*PAIR, "property_id", F.col("lease_status").alias("status"), "lease_start", "lease_end",
+                          "lease_name", "primary_tenant_id",
+                          F.coalesce(F.col("month_to_month"), F.lit(False)).alias("month_to_month"),
+                          "unit_move_in")
 
 
 def active_lease_units(t: LeasingTables, D, ignore_end_date: bool = False,
