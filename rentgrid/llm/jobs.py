@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentgrid.llm.linededup import drop_repeated_lines
 from rentgrid.llm.packing import pack_documents
+from rentgrid.llm.passages import drop_repeated_passages
 from rentgrid.llm.storage import new_folder
 from rentgrid.llm.tokenfiles import read_token_files, write_token_files
 
@@ -28,3 +30,15 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     path = new_folder(spark, "token-files")
     write_token_files(spark.read.parquet(f"{folder}/documents.parquet"), path, tokenizer_file("word_bpe_49k.json"), end_id=2)
     return read_token_files(spark, path).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def kept_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines each document loses to line de-duplication, and a checksum of what stays."""
+    docs = drop_repeated_lines(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    return docs.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def kept_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses as repeated passages, and a checksum of what stays."""
+    docs = drop_repeated_passages(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    return docs.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

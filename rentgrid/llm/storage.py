@@ -32,3 +32,15 @@ def order_id(column: str = "doc_id") -> Column:
 def text_key(column: str = "text") -> Column:
     """Tells rows apart that share an id but not their text."""
     return F.xxhash64(F.col(column))
+
+
+def with_rows(docs: DataFrame) -> DataFrame:
+    """Each row of docs as one struct `row` beside its order id `doc`, so that no column name can clash."""
+    fields = [docs[f"`{name}`"] for name in docs.columns]
+    return docs.select(F.struct(*fields).alias("row"), order_id().alias("doc"))
+
+
+def unpacked(rows: DataFrame, columns: list[str], replaced: dict[str, Column], added: list[str]) -> DataFrame:
+    """The columns of `row` again, some replaced, followed by those of `added` that do not clash with them."""
+    own = [replaced.get(name, F.col("row").getField(name)).alias(name) for name in columns]
+    return rows.select(*own, *[name for name in added if name not in columns])
