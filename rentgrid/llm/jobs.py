@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentgrid.llm.linededup import drop_repeated_lines
+from rentgrid.llm.neardup import near_duplicates
 from rentgrid.llm.packing import pack_documents
 from rentgrid.llm.passages import drop_repeated_passages
-from rentgrid.llm.storage import new_folder
+from rentgrid.llm.storage import NO_ID, new_folder
 from rentgrid.llm.tokenfiles import read_token_files, write_token_files
 
 
@@ -42,3 +43,10 @@ def kept_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses as repeated passages, and a checksum of what stays."""
     docs = drop_repeated_passages(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
     return docs.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate component of every document."""
+    found = near_duplicates(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    doc_id, component_id = (F.nullif(name, F.lit(NO_ID)) for name in ("doc", "component"))
+    return found.select(doc_id.alias("doc_id"), "n_shingles", component_id.alias("component_id"), "kept")
