@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentgrid.llm.linededup import drop_repeated_lines
@@ -13,6 +13,8 @@ from rentgrid.llm.packing import pack_documents
 from rentgrid.llm.passages import drop_repeated_passages
 from rentgrid.llm.storage import NO_ID, new_folder
 from rentgrid.llm.tokenfiles import read_token_files, write_token_files
+from rentgrid.llm.topk import top_k
+from rentgrid.llm.warc import read_written, write_warc
 
 
 def tokenizer_file(name: str) -> str:
@@ -50,3 +52,20 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     found = near_duplicates(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
     doc_id, component_id = (F.nullif(name, F.lit(NO_ID)) for name in ("doc", "component"))
     return found.select(doc_id.alias("doc_id"), "n_shingles", component_id.alias("component_id"), "kept")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages as web archives and lists the record that each reads back as."""
+    path = new_folder(spark, "archives")
+    write_warc(spark.read.parquet(f"{folder}/pages.parquet"), path)
+
+    def page(column: str) -> Column:
+        return F.nullif(F.substring_index(column, ":", -1), F.lit("")).cast("long")
+
+    records = read_written(spark, path).where("error is null")
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest-scoring vectors for every twentieth vector, against all others."""
+    return top_k(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
