@@ -11,6 +11,7 @@ from rentgrid.llm.linededup import drop_repeated_lines
 from rentgrid.llm.neardup import near_duplicates
 from rentgrid.llm.packing import pack_documents
 from rentgrid.llm.passages import drop_repeated_passages
+from rentgrid.llm.quality import fit_quality, score_quality
 from rentgrid.llm.storage import NO_ID, new_folder
 from rentgrid.llm.tokenfiles import read_token_files, write_token_files
 from rentgrid.llm.topk import top_k
@@ -69,3 +70,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 highest-scoring vectors for every twentieth vector, against all others."""
     return top_k(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learnt from two thirds of the labelled ids; the rest is held out."""
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    weights = fit_quality(docs, labels, use=~held_out)
+    scored = score_quality(docs.select("doc_id", "text"), weights)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
