@@ -11,7 +11,9 @@ from rentgrid.llm.linededup import drop_repeated_lines
 from rentgrid.llm.neardup import near_duplicates
 from rentgrid.llm.packing import pack_documents
 from rentgrid.llm.passages import drop_repeated_passages
+from rentgrid.llm.phrases import benchmark_hits
 from rentgrid.llm.quality import fit_quality, score_quality
+from rentgrid.llm.secretscan import find_secrets, fit_secrets
 from rentgrid.llm.storage import NO_ID, new_folder
 from rentgrid.llm.tokenfiles import read_token_files, write_token_files
 from rentgrid.llm.topk import top_k
@@ -79,3 +81,27 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     weights = fit_quality(docs, labels, use=~held_out)
     scored = score_quality(docs.select("doc_id", "text"), weights)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets of every document: counts by kind, a checksum of the pattern matches and all spans."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("spans", lambda s: s["kind"] != "model")
+    found = find_secrets(docs, fit_secrets(docs))
+    return found.select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), count("assign"), count("access"), count("hex"),
+                        F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document are benchmark passages, and of which items."""
+    docs, benchmark = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark"))
+    hits = benchmark_hits(docs.select("doc_id", "text"), benchmark)
+    return hits.select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                       F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

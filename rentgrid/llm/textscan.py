@@ -60,10 +60,15 @@ def _byte_values(spaces: bytes, lower: bool) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Words:
-    """Words of several documents in order; those of document i are first[i]:first[i + 1]."""
+    """Words of several documents in order; those of document i are first[i]:first[i + 1].
+
+    starts and ends are byte positions in the joined texts, as text_bytes() gives them.
+    """
 
     hashes: np.ndarray
     first: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -115,7 +120,7 @@ def scan_words(texts: pa.Array, lower: bool = False, spaces: bytes = SPACES) ->
     in_word = word_bytes[data]
     opens = np.zeros(len(data) + 1, bool)
     opens[breaks] = True
-    starts_of, hashes_of = [], []
+    starts_of, ends_of, hashes_of = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for begin, end in _segments(in_word, breaks):
         inside, new = in_word[begin:end], opens[begin:end]
         is_start = inside.copy()
@@ -128,9 +133,9 @@ def scan_words(texts: pa.Array, lower: bool = False, spaces: bytes = SPACES) ->
         np.cumsum(values[data[begin:end]] * up[:end - begin], out=sums[1:])
         hashes_of.append(mix64((sums[ends] - sums[starts]) * down[starts]))
         starts_of.append(starts + begin)
-    starts = np.concatenate(starts_of) if starts_of else np.zeros(0, np.int64)
-    hashes = np.concatenate(hashes_of) if hashes_of else np.zeros(0, np.uint64)
-    return Words(hashes, np.searchsorted(starts, breaks))
+        ends_of.append(ends + begin)
+    starts = np.concatenate(starts_of)
+    return Words(np.concatenate(hashes_of), np.searchsorted(starts, breaks), starts, np.concatenate(ends_of))
 
 
 def window_hashes(hashes: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
