@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentgrid.llm.jobs import tokenizer_file
@@ -18,7 +18,7 @@ from rentgrid.llm.neardup import near_duplicates
 from rentgrid.llm.packing import pack_documents
 from rentgrid.llm.phrases import benchmark_hits
 from rentgrid.llm.quality import fit_quality, score_quality
-from rentgrid.llm.storage import new_folder, order_id, text_key
+from rentgrid.llm.storage import new_folder, order_id, text_key, unpacked, with_rows
 
 
 def _with_length(docs: DataFrame) -> DataFrame:
@@ -44,7 +44,11 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group of near duplicates, that with the smallest doc_id."""
-    return _chosen(docs, near_duplicates(docs).where("kept"))
+    kept = near_duplicates(docs).where("kept").select("doc", "key").distinct()
+    rows = with_rows(docs).withColumn("key", text_key("row.text")).join(kept, ["doc", "key"], "left_semi")
+    # Rows that repeat as a whole are told apart by their number only.
+    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("doc", "key").orderBy("doc"))).where("copy = 1")
+    return unpacked(rows, docs.columns, {}, [])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
