@@ -7,28 +7,32 @@ however small the set is, and gives estimates as concentrated as independent min
 bring similar classes together.
 
 A band may hold very many classes.  Its members are compared with two of them, its smallest and its largest,
-not with each other.  Pairs that this leaves open are those in different components so far.  The Jaccard
-distance is a metric, so a pair whose distances to the smallest member differ by more than the allowed
-distance cannot be a link; only the rest is compared.
+not with each other.  Members that stay outside the component of the smallest one are then compared with two of
+their own, as they may be a second group.  Pairs that this leaves open are those in different components so far.  The Jaccard distance is a metric, so a pair whose distances to
+the smallest member differ by more than the allowed distance cannot be a link.  Of the rest, pairs are compared
+on their full sets unless their sketches differ by far more than chance allows for a link.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentgrid.llm.components import connected_components
-from rentgrid.llm.storage import cut_lineage, order_id, text_key
+from rentgrid.llm.storage import StoredTable, cut_lineage, order_id, text_key
 from rentgrid.llm.textscan import mix64, scan_words, slices, whole_windows, window_hashes
 
 WORDS = 5
 BAND, BANDS = 6, 60
 SKETCH = BAND * BANDS
 SALTS = 16
+MARK_BITS = 4
+MARKS = [f"mark{i}" for i in range(MARK_BITS * -(-SKETCH // 64))]
 _LOW = np.uint64((1 << 48) - 1)
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -85,10 +89,28 @@ def band_keys(values: np.ndarray) -> np.ndarray:
     return keys
 
 
+def mark_bits(values: np.ndarray) -> np.ndarray:
+    """MARK_BITS bits of each value of a sketch, in 64-bit words, one bit plane after the other.
+
+    Equal values agree in all planes, others do so once in 2^MARK_BITS.
+    """
+    mixed, width = mix64(values, 9), 64 * len(MARKS) // MARK_BITS
+    bits = np.zeros((len(values), MARK_BITS, width), np.uint8)
+    for plane in range(MARK_BITS):
+        bits[:, plane, :values.shape[1]] = mixed >> np.uint64(plane) & np.uint64(1)
+    return np.packbits(bits.reshape(len(values), -1), axis=1).view(np.int64)
+
+
+def unlike_values(percent: int) -> int:
+    """More differing values than this practically never happen in a link: the mean plus 6 deviations."""
+    share = (1 - percent / 100) * (1 - 2 ** -MARK_BITS)
+    return int(SKETCH * share + 6 * (SKETCH * share * (1 - share)) ** 0.5)
+
+
 def document_sets(docs: DataFrame) -> DataFrame:
-    """(doc, key, node, n, bands): the class of each document, its shingle count and its band keys.
+    """(doc, key, node, n, bands, mark0, ...): the class of each document, its shingle count and its sketch.
 
-    `node` names the set of shingles; it is null, without bands, where a document has no words.
+    `node` names the set of shingles; it is null, without a sketch, where a document has no words.
     """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, limit=2 << 20):
@@ -97,13 +119,14 @@ def document_sets(docs: DataFrame) -> DataFrame:
             sums = np.r_[np.uint64(0), np.cumsum(mix64(shingles, 5))]
             node = mix64((sums[first[1:]] - sums[first[:-1]]) ^ counts.astype(np.uint64), 6).view(np.int64)
             full = counts > 0
-            keys = np.ascontiguousarray(band_keys(sketches(shingles, first)[full])).view(np.int64).reshape(-1)
+            values = sketches(shingles, first)
+            keys = np.ascontiguousarray(band_keys(values[full])).view(np.int64).reshape(-1)
             offsets = np.r_[0, np.cumsum(full * BANDS)].astype(np.int32)
             bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys))
-            yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("key"), pa.array(node, mask=~full), pa.array(counts), bands], ["doc", "key", "node", "n", "bands"])
+            yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("key"), pa.array(node, mask=~full), pa.array(counts), bands, *map(pa.array, mark_bits(values).T)], ["doc", "key", "node", "n", "bands", *MARKS])
 
     texts = docs.select(order_id().alias("doc"), text_key().alias("key"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(sketch, "doc long, key long, node long, n long, bands array<long>")
+    return texts.mapInArrow(sketch, "doc long, key long, node long, n long, bands array<long>" + "".join(f", {mark} long" for mark in MARKS))
 
 
 def compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -125,6 +148,17 @@ def _ordered(a, b) -> list:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def _as_links(components: DataFrame) -> DataFrame:
+    return components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
+def _band_state(placed: DataFrame, found: DataFrame) -> DataFrame:
+    """(band, node, low, component, main): the component of each member and of its band's smallest member."""
+    low = found.select(F.col("node").alias("low"), F.col("component").alias("low_component"))
+    rows = placed.select("band", "node", "low").join(found, "node", "left").join(low, "low", "left")
+    return rows.select("band", "node", "low", F.coalesce("component", "node").alias("component"), F.coalesce("low_component", "low").alias("main"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """(doc, key, n_shingles, component, kept) for each document of docs.
 
@@ -139,13 +173,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     linked = F.col("common") * 100 >= F.col("total") * percent
     sets = cut_lineage(document_sets(docs))
     classes = sets.where("node is not null").dropDuplicates(["node"])
-    members = cut_lineage(classes.select("node", F.explode("bands").alias("band")))
-
     # Bands with more than one class, by parts, as one band may hold a large share of all classes.
-    bands = members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    parts = bands.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    placed = members.withColumn("salt", F.pmod("node", F.lit(SALTS)).cast("int")).join(parts, ["band", "salt"]).select("band", "node", "low", "high")
-    placed = cut_lineage(placed)
+    with StoredTable(classes.select("node", F.explode("bands").alias("band")), "bands") as members:
+        bands = members.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+        parts = bands.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        placed = members.withColumn("salt", F.pmod("node", F.lit(SALTS)).cast("int")).join(parts, ["band", "salt"])
+        placed = cut_lineage(placed.select("band", "node", "low", "high"))
     stars = placed.select(_ordered("node", "low")).unionByName(placed.select(_ordered("node", "high"))).where("a < b").distinct()
     stars = cut_lineage(stars)
 
@@ -155,24 +188,30 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     texts = cut_lineage(texts.join(chosen, ["doc", "key"]).dropDuplicates(["node"]).select("node", "text"))
 
     checked = cut_lineage(compared(stars, texts))
-    links = checked.where(linked).select("a", "b")
-    found = connected_components(links)
+    found = connected_components(checked.where(linked).select("a", "b"))
+
+    # Members outside the component of their band's smallest member may be a group of their own: two stars again.
+    rest = _band_state(placed, found).where("component != main")
+    centres = rest.groupBy("band").agg(F.min_by("node", F.xxhash64("node")).alias("one"), F.max_by("node", F.xxhash64("node")).alias("two"))
+    pairs = rest.join(centres, "band").select("node", F.explode(F.array("one", "two")).alias("centre")).select(_ordered("node", "centre")).where("a < b").distinct()
+    more = cut_lineage(compared(pairs.join(checked, ["a", "b"], "left_anti"), texts))
+    checked = cut_lineage(checked.unionByName(more))
+    found = connected_components(_as_links(found).unionByName(more.where(linked).select("a", "b")))
 
-    # Members outside the component of their band's smallest member, against those at a possible distance.
-    far = (1 - F.col("common") / F.col("total")).alias("far")
+    # What is left is compared with everything at a possible distance.
     reach = 1 - percent / 100
-    low = found.select(F.col("node").alias("low"), F.col("component").alias("low_component"))
-    state = placed.select("band", "node", "low").join(found, "node", "left").join(low, "low", "left")
-    state = state.select("band", "node", F.coalesce("component", "node").alias("component"), F.coalesce("low_component", "low").alias("main"), *_ordered("node", "low"))
-    state = state.join(checked.select("a", "b", far), ["a", "b"], "left").withColumn("far", F.coalesce("far", F.lit(0.0)))
-    state = cut_lineage(state.select("band", "node", "component", "main", "far", F.floor(F.col("far") / reach).alias("ring")))
+    far = checked.select("a", "b", (1 - F.col("common") / F.col("total")).alias("far"))
+    state = _band_state(placed, found).select("*", *_ordered("node", "low")).join(far, ["a", "b"], "left").withColumn("far", F.coalesce("far", F.lit(0.0)))
+    state = state.join(state.where("component != main").select("band").distinct(), "band").join(classes.select("node", *MARKS), "node")
+    state = cut_lineage(state.select("band", "node", "component", "main", "far", F.floor(F.col("far") / reach).alias("ring"), *MARKS))
     rest = state.where("component != main").select("band", F.col("node").alias("other"), F.col("component").alias("other_component"), F.col("far").alias("other_far"),
-                                                   F.explode(F.sequence(F.col("ring") - 1, F.col("ring") + 1)).alias("ring"))
-    near = (F.col("component") != F.col("other_component")) & (F.abs(F.col("far") - F.col("other_far")) <= reach + 1e-9)
-    more = state.join(rest, ["band", "ring"]).where(near).select(_ordered("node", "other")).distinct().join(stars, ["a", "b"], "left_anti")
-    more = compared(more, texts).where(linked).select("a", "b")
-    joined = found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)
-    found = connected_components(joined)
+                                                   F.explode(F.sequence(F.col("ring") - 1, F.col("ring") + 1)).alias("ring"), *[F.col(mark).alias(f"other_{mark}") for mark in MARKS])
+    words = len(MARKS) // MARK_BITS
+    apart = [F.col(mark).bitwiseXOR(F.col(f"other_{mark}")) for mark in MARKS]
+    unlike = sum((F.bit_count(reduce(Column.bitwiseOR, apart[word::words])) for word in range(words)), F.lit(0))
+    near = (F.col("component") != F.col("other_component")) & (F.abs(F.col("far") - F.col("other_far")) <= reach + 1e-9) & (unlike <= unlike_values(percent))
+    pairs = state.join(rest, ["band", "ring"]).where(near).select(_ordered("node", "other")).distinct().join(checked, ["a", "b"], "left_anti")
+    found = connected_components(_as_links(found).unionByName(compared(pairs, texts).where(linked).select("a", "b")))
 
     # The smallest document of each component, then of each class that has more than one document.
     copies = sets.where("node is not null").groupBy("node").agg(F.min("doc").alias("first"), F.count("*").alias("rows"))

@@ -18,6 +18,21 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
 
 
+class StoredTable:
+    """A table written to a new shared folder, compressed, and removed again when the block ends."""
+
+    def __init__(self, df: DataFrame, name: str):
+        self.spark, self.path = df.sparkSession, new_folder(df.sparkSession, name)
+        df.write.parquet(self.path)
+
+    def __enter__(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def __exit__(self, *error: object) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """The rows of df, computed once and kept in the shared checkpoint folder."""
     scratch_path(df.sparkSession, "")
