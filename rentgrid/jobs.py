@@ -15,9 +15,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from rentgrid.operators import areas, charges, deposits, leases, ordering
-from rentgrid.plans import (abstract, deposits as deposit_reports, lifecycle, occupancy, pick_lists, portfolio,
+from rentgrid.plans import (abstract, deposits as deposit_reports, lease_terms, lifecycle, occupancy, pick_lists, portfolio,
                             rent_roll, revenue, sales, staging)
 from rentgrid.session import scratch_path
+from rentgrid.sources import feeds
 from rentgrid.sources.feeds import unit_status_feed_from_units
 from rentgrid.sources.tables import load_tables
 
@@ -353,9 +354,42 @@ def unit_status_filter(spark: SparkSession, location: str) -> DataFrame:
     return rent_roll.summarized_rent_roll_by_unit_status(t, REPORT_DATE, unit_status_feed_from_units(t))
 
 
+def _deposit_feeds(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    return (feeds.landed(spark, location, "deposit_invoices", feeds.DEPOSIT_INVOICES_SCHEMA),
+            feeds.landed(spark, location, "lease_deposit_refunds", feeds.DEPOSIT_REFUNDS_SCHEMA))
+
+
 def lease_deposit_list(spark: SparkSession, location: str) -> DataFrame:
-    """Deposits per lease with type, refundable flag and invoice (no refunds table landed: refund sum NULL)."""
-    return deposit_reports.lease_deposit_list(_t(spark, location))
+    """Deposits per lease with type, refundable flag, invoice and refund sum."""
+    return deposit_reports.lease_deposit_list(_t(spark, location), _deposit_feeds(spark, location)[1])
+
+
+def deposit_ledger(spark: SparkSession, location: str) -> DataFrame:
+    """Invoiced deposits with their invoice, payments, refunds and balance."""
+    return deposit_reports.deposit_ledger(_t(spark, location), *_deposit_feeds(spark, location))
+
+
+def deposit_totals(spark: SparkSession, location: str) -> DataFrame:
+    """The deposit ledger summed by property."""
+    return deposit_reports.deposit_totals(deposit_ledger(spark, location))
+
+
+def rent_roll_deposit_balance(spark: SparkSession, location: str) -> DataFrame:
+    """The rent roll's units with the deposit balance of each lease on the unit of its first deposit."""
+    t, (invoices, refunds) = _t(spark, location), _deposit_feeds(spark, location)
+    balances = deposit_reports.lease_deposit_balances(t, feeds.totals_by_lease(invoices), refunds)
+    roll = rent_roll.summarized_rent_roll(t, REPORT_DATE).select("property_id", "unit_id", "unit_name", "lease_id")
+    return deposit_reports.rent_roll_deposit_balance(roll, balances)
+
+
+def late_charge_terms(spark: SparkSession, location: str) -> DataFrame:
+    """Late-fee policies of the leases with their steps."""
+    return lease_terms.late_charge_terms(_t(spark, location), *lease_terms.landed_late_charges(spark, location))
+
+
+def cpi_adjustments(spark: SparkSession, location: str) -> DataFrame:
+    """The latest price-index adjustment of each indexed charge."""
+    return lease_terms.cpi_adjustments(_t(spark, location), *lease_terms.landed_cpi(spark, location), REPORT_DATE)
 
 
 def lease_abstract(spark: SparkSession, location: str) -> DataFrame:

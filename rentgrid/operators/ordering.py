@@ -24,12 +24,22 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _partitioned(df: DataFrame, partitions: int, *order: Column) -> DataFrame:
+    """df in range partitions, with the number of each row's partition in `_pid`.
+
+    Range boundaries come from a sample, and a plan that runs twice samples
+    twice.  The rows are therefore stored with their partition number before
+    anything counts or numbers them.
+    """
+    checkpoint_location(df.sparkSession)
+    return df.repartitionByRange(partitions, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+
+
 def positions_within(df: DataFrame, group: str, order: list[Column], out: str = "position",
                      partitions: int | None = None) -> DataFrame:
     """Adds `out`: 1-based position of each row within its group in `order` (which must be total)."""
     n = _partitions(df, partitions)
-    ranged = (df.repartitionByRange(n, F.col(group), *order)
-              .withColumn("_pid", F.spark_partition_id()))
+    ranged = _partitioned(df, n, F.col(group), *order)
     local = Window.partitionBy("_pid", group).orderBy(*order)
     ranged = ranged.withColumn("_local", F.row_number().over(local))
     counts = ranged.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"))
@@ -59,7 +69,7 @@ def rank_by_value(df: DataFrame, value: str, out: str = "rank", descending: bool
     base = df.checkpoint(eager=True)
     order = F.col(value).desc() if descending else F.col(value).asc()
     counts = base.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = counts.repartitionByRange(n, order).withColumn("_pid", F.spark_partition_id())
+    ranged = _partitioned(counts, n, order)
     before = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     ranged = ranged.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     totals = ranged.groupBy("_pid").agg(F.sum("_n").alias("_total"))

@@ -35,6 +35,20 @@ def _scoped_leases(t: LeasingTables) -> DataFrame:
     return t.staged("leases").join(props, "property_id")
 
 
+def landed_late_charges(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """Late-fee policies, and their steps taken out of the list that each policy carries."""
+    policies = spark.read.parquet(os.path.join(location, "lease_late_charges.parquet"))
+    steps = policies.select(F.col("id").alias("lease_late_charge_id"), F.explode("steps").alias("step"))
+    return policies.drop("steps"), steps.select("lease_late_charge_id", "step.*")
+
+
+def landed_cpi(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """Price-index controls, and the adjustments taken out of the list that each control carries."""
+    controls = spark.read.parquet(os.path.join(location, "lease_recurring_charge_cpi_controls.parquet"))
+    history = controls.where(F.col("deleted_at").isNull()).select(F.col("lease_recurring_charge_id").alias("recurring_charge_id"), F.explode("history").alias("event"))
+    return controls.drop("history"), history.select("recurring_charge_id", "event.*")
+
+
 def late_charge_terms(t: LeasingTables, late_charges: DataFrame, steps: DataFrame, as_of=None) -> DataFrame:
     """Late-fee policy steps per lease: grace days, `frequency: repeat` text, flat amount or else percentage.
 

@@ -350,8 +350,11 @@ DETAILED_ANNUAL_PERIODS = {"Monthly": 12.0, "Quarterly": 4.0, "Annually": 1.0}
 
 
 def detailed_rent_roll_totals(t: LeasingTables, D, **kwargs) -> DataFrame:
-    """The detailed roll with annual amount and rate, and per (lease name, unit) sums of the allocated amount."""
-    rows = detailed_rent_roll(t, D, **kwargs)
+    """The detailed roll with annual amount and rate, and per (lease name, unit) sums of the allocated amount.
+
+    Deposits are left out: they would repeat each charge in the sums.
+    """
+    rows = detailed_rent_roll(t, D, **{"deposit_rows": False} | kwargs)
     factor = None
     for freq, periods in DETAILED_ANNUAL_PERIODS.items():
         cond = F.col("frequency") == F.lit(freq)

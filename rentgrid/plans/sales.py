@@ -128,22 +128,28 @@ def sales_forecast(t: LeasingTables, origin, horizon: int = 12) -> DataFrame:
     index for the calendar month (the month's average over the history against
     the overall monthly average), shrunk toward 1 by the years of history
     behind it, so short or noisy histories forecast close to the level.
-    Columns: lease_id, month, forecast_sales, seasonal_index.
+    Months after the lease has ended, or that none of its rules covers, have no
+    forecast.  Columns: lease_id, month, forecast_sales, seasonal_index.
     """
     origin = as_date(origin)
     cutoff = origin.replace(day=1)
     first = add_months(cutoff, 1)
     history = monthly_sales(t, cutoff)
-    leases = (t.staged("leases").select("lease_id")
-              .join(t.staged("rent_percentages").select("lease_id"), "lease_id", "left_semi"))
+    leases = t.staged("leases").select("lease_id", "lease_end")
+    rules = t.staged("rent_percentages").select("lease_id", "overage_start_date", "overage_end_date")
     level = (history.groupBy("lease_id")
              .agg(F.avg(F.when(F.col("month") >= date_lit(add_months(cutoff, -12)), F.col("sales"))).alias("level"),
                   F.avg("sales").alias("overall")))
     season = (history.groupBy("lease_id", F.month("month").alias("calendar_month"))
               .agg(F.avg("sales").alias("month_avg"), F.count(F.lit(1)).alias("years")))
     targets = F.array(*[F.lit(add_months(first, k)) for k in range(horizon)])
-    grid = (leases.join(level, "lease_id", "left")
-            .withColumn("month", F.explode(targets))
+    def open_in(end: str) -> F.Column:
+        return F.col(end).isNull() | (F.col(end) >= F.col("month"))
+
+    started = F.col("overage_start_date").isNull() | (F.col("overage_start_date") <= F.last_day("month"))
+    covered = (leases.join(rules, "lease_id").withColumn("month", F.explode(targets))
+               .where(open_in("lease_end") & open_in("overage_end_date") & started).select("lease_id", "month").distinct())
+    grid = (covered.join(level, "lease_id", "left")
             .withColumn("calendar_month", F.month("month"))
             .join(season, ["lease_id", "calendar_month"], "left"))
     raw = F.when(F.col("overall") > 0, F.col("month_avg") / F.col("overall"))

@@ -57,13 +57,17 @@ def checkpoint_location(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is `spark.checkpoint.dir`, which must name shared storage.
-    When it is unset (a local session, as in tests) a fresh local folder is made
-    and recorded in the session so later calls agree.
+    When it is unset in a local session, as in tests, a fresh local folder is made
+    and recorded in the session so later calls agree.  On a cluster executors
+    would each write to their own disk, so an unset folder is an error there.
     """
     location = (spark.conf.get("spark.checkpoint.dir", None)
                 or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
                 or spark.sparkContext.getCheckpointDir())
     if not location:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         location = tempfile.mkdtemp(prefix="rentgrid-checkpoint-")
         spark.conf.set("spark.checkpoint.dir", location)
     spark.sparkContext.setCheckpointDir(location)

@@ -1,14 +1,15 @@
 """Upserting batches of charge-amount rows into a current-state table keyed by id.
 
-Each batch (for example one day of arrivals) is merged by id: a live arriving
-row inserts or replaces the row with its id, a soft-deleted arriving row
-deletes it.  Within a batch the latest version of an id (by `created_at`, a
-deletion winning a tie) decides.
+Each batch (for example one day of arrivals) is merged by id.  The version of
+an id with the latest `created_at` wins, whether it arrives now or is already
+in the table; a deletion wins a tie.  Deleted ids stay in the table as marked
+rows, which readers skip.  So a batch that is applied again, even after later
+ones, changes nothing.
 
 The target is a Parquet table partitioned by a hash bucket of the id.  A merge
 rewrites only the buckets the batch touches, with dynamic partition overwrite,
 so its cost follows the batch, not the table, whenever the batch is small
-against the bucket count.  Re-applying a batch leaves the target unchanged.
+against the bucket count.
 """
 
 from __future__ import annotations
@@ -19,8 +20,6 @@ from pyspark.sql import functions as F
 from rentgrid.streaming.tables import existing_table
 
 TARGET_COLUMNS = ["id", "recurring_charge_id", "amount", "frequency", "effective_date", "created_at"]
-MARKER_TYPES = [("id", "long"), ("recurring_charge_id", "long"), ("amount", "double"), ("frequency", "string"),
-                ("effective_date", "date"), ("created_at", "timestamp")]
 BUCKETS = 64
 
 
@@ -28,40 +27,32 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64(F.col("id")), F.lit(buckets)).cast("int")
 
 
-def latest_versions(batch: DataFrame) -> DataFrame:
-    """One arriving version per id: the latest by created_at, a deletion first among equals."""
-    order = Window.partitionBy("id").orderBy(F.col("created_at").desc(),
-                                             F.col("deleted_at").isNull().asc())
-    return batch.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") == 1).drop("_rn")
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """One version per id: the latest by created_at, a deletion first among equals."""
+    order = Window.partitionBy("id").orderBy(F.col("created_at").desc(), F.col("deleted_at").isNull().asc())
+    return rows.withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, target: str, buckets: int = BUCKETS) -> None:
     """Merge one batch of raw charge-amount rows into the table at `target`.
 
-    Every bucket the batch touches is rewritten whole, with one marker row
-    (NULL id) so a bucket whose rows were all deleted is still replaced; readers
-    skip the markers.
+    Every bucket the batch touches is rewritten whole.  A table keeps the
+    number of buckets it was made with, so later merges must pass the same.
     """
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    arriving = latest_versions(batch).withColumn("bucket", _bucket(buckets)).persist()
-    upserts = arriving.where(F.col("deleted_at").isNull()).select(*TARGET_COLUMNS, "bucket")
-    # At most `buckets` values: the list prunes the target scan to the touched buckets.
-    touched = [r["bucket"] for r in arriving.select("bucket").distinct().collect()]
-    markers = spark.createDataFrame([(b,) for b in touched], "bucket int").select(
-        *[F.lit(None).cast(dtype).alias(name) for name, dtype in MARKER_TYPES], "bucket")
-    current = existing_table(spark, target)
-    new_state = upserts.unionByName(markers)
+    columns = [*TARGET_COLUMNS, "deleted_at"]
+    arriving = batch.select(*columns, _bucket(buckets).alias("bucket")).persist()
+    rows, current = arriving, existing_table(spark, target)
     if current is not None:
-        kept = (current.where(F.col("bucket").isin(touched) & F.col("id").isNotNull())
-                .select(*TARGET_COLUMNS, "bucket")
-                .join(arriving.select("id"), "id", "left_anti"))
-        new_state = kept.unionByName(new_state)
-    new_state.write.mode("overwrite").partitionBy("bucket").parquet(target)
+        # At most `buckets` values: the list prunes the target scan to the touched buckets.
+        touched = [r["bucket"] for r in arriving.select("bucket").distinct().collect()]
+        rows = rows.unionByName(current.where(F.col("bucket").isin(touched)).select(*columns, "bucket"))
+    latest_versions(rows).write.mode("overwrite").partitionBy("bucket").parquet(target)
     arriving.unpersist()
 
 
 def read_target(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).where(F.col("id").isNotNull()).select(*TARGET_COLUMNS)
+    return spark.read.parquet(target).where(F.col("deleted_at").isNull()).select(*TARGET_COLUMNS)
 
 
 def apply_batches(spark: SparkSession, batches: list[DataFrame], target: str, buckets: int = BUCKETS) -> DataFrame:
@@ -79,8 +70,10 @@ def apply_in_arrival_batches(spark: SparkSession, rows: DataFrame, target: str,
     each batch is merged by Spark.  Because a batch resolves versions of an id
     by created_at, coarser periods give the same table as finer ones.
     """
-    keyed = rows.withColumn("_period", F.date_trunc(period, F.col("created_at")))
-    periods = [r["_period"] for r in keyed.select("_period").distinct().orderBy("_period").collect()]
-    for p in periods:
-        merge_batch(spark, keyed.where(F.col("_period") == F.lit(p)).drop("_period"), target, buckets)
+    period_of = F.date_trunc(period, F.col("created_at"))
+    periods = [r["p"] for r in rows.select(period_of.alias("p")).distinct().orderBy("p").collect()]
+    for start, end in zip(periods, [*periods[1:], None]):
+        # A plain range of created_at reaches the scan, so each batch reads its own row groups.
+        batch = rows.where(F.col("created_at") >= F.lit(start)) if start is not None else rows.where(F.col("created_at").isNull())
+        merge_batch(spark, batch.where(F.col("created_at") < F.lit(end)) if start is not None and end is not None else batch, target, buckets)
     return read_target(spark, target)

@@ -1,19 +1,15 @@
 """Streaming ingest of tenant sales entries and streaming monthly totals.
 
-Entries land as Parquet files in arrival order (`created_at`).  Two streaming
-jobs read them with the declared schema:
-
-* `start_sales_ingest` appends new entries to a sales table partitioned by
-  transaction month.  Re-delivered copies share their `created_at`, so they
-  are dropped by the state store within a watermark on it (state bounded by
-  the arrival rate); Spark's file sink commits each batch once, so a restart
-  or a replayed batch writes nothing twice.  Entries late by transaction date
-  go to their transaction month.
-* `start_monthly_totals` keeps sales per (lease, transaction month) as
-  streaming state over the same de-duplicated entries; the per-key totals are
-  updated as late entries arrive and each batch's updated keys are upserted
-  into a totals table partitioned by month, by rewriting only the months
-  touched.
+Entries land as Parquet files and may arrive in any order, more than once.
+Each micro-batch drops the ids that the table already holds in the transaction
+months the batch touches; copies of an entry share their month, so nothing
+else needs to be remembered and no entry is ever too late.  The rows of a batch
+go to a partition of their own within each month, so a batch that is replayed
+after a failure replaces its own output.
+
+* `start_sales_ingest` keeps the entries, partitioned by transaction month.
+* `start_monthly_totals` keeps them too and recomputes the totals per (lease,
+  month) of the months a batch touches, overwriting only those.
 
 Both keep their progress in a checkpoint folder, which must be on shared
 storage on a cluster, so a stopped job resumes without loss or duplication.
@@ -29,9 +25,6 @@ from rentgrid.sources.schemas import RAW_SCHEMAS
 from rentgrid.streaming.tables import existing_table
 
 INGEST_COLUMNS = ["id", "lease_id", "transaction_date", "sales_volume", "created_at"]
-# How long a re-delivered copy may trail its first arrival in arrival time; entries arriving
-# further out of arrival order than this would be treated as late, so it is kept generous.
-COPY_WINDOW = "7 days"
 
 
 def sales_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -49,33 +42,43 @@ def touched_months(batch: DataFrame) -> list:
     return [r["month"] for r in batch.select("month").distinct().collect()]
 
 
-def new_entries(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """Live entries with re-delivered copies dropped, as a stream.
+def _in_months(months: list) -> F.Column:
+    """Rows of the given transaction months; a month is NULL where the date is."""
+    known = F.col("month").isin([m for m in months if m is not None])
+    return known | F.col("month").isNull() if None in months else known
 
-    Copies of an entry share its `created_at`, so they arrive within
-    `COPY_WINDOW` of each other in arrival order; the state store keeps each
-    id only that long, so its size follows the arrival rate, not the table.
-    """
-    return (sales_stream(spark, landing, files_per_batch)
-            .withWatermark("created_at", COPY_WINDOW)
-            .dropDuplicatesWithinWatermark(["id"]))
 
+def _append_new(batch: DataFrame, batch_id: int, table: str) -> list:
+    """Write the entries of a micro-batch that `table` does not hold yet; returns the months it touches."""
+    spark = batch.sparkSession
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    batch.persist()
+    months = touched_months(batch)
+    fresh, current = batch.dropDuplicates(["id"]), existing_table(spark, table)
+    if current is not None:
+        # What an interrupted run of this batch wrote does not count as held.
+        held = current.where(_in_months(months) & (F.col("batch") != batch_id)).select("id")
+        fresh = fresh.join(held, "id", "left_anti")
+    fresh.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("month", "batch").parquet(table)
+    batch.unpersist()
+    return months
 
-def start_sales_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                       files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start the ingest stream from `landing` into the month-partitioned Parquet `table`.
-
-    The file sink commits each micro-batch through its metadata log, so a
-    batch replayed after a failure or restart is not written twice.
-    """
-    writer = (new_entries(spark, landing, files_per_batch).writeStream
-              .format("parquet").outputMode("append").partitionBy("month")
-              .option("path", table)
-              .option("checkpointLocation", checkpoint))
+
+def _start(stream: DataFrame, write, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
+def start_sales_ingest(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                       files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the ingest stream from `landing` into the month-partitioned Parquet `table`."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _append_new(batch, batch_id, table)
+
+    return _start(sales_stream(spark, landing, files_per_batch), write, checkpoint, available_now)
+
+
 def read_sales_table(spark: SparkSession, table: str) -> DataFrame:
     """The ingested sales table with its columns in order."""
     return spark.read.parquet(table).select(*INGEST_COLUMNS, "month")
@@ -84,34 +87,19 @@ def read_sales_table(spark: SparkSession, table: str) -> DataFrame:
 TOTALS_COLUMNS = ["lease_id", "month", "sales", "entries"]
 
 
-def _upsert_months(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        # The batch is read several times below; keep it so the stateful plan runs once.
-        batch.persist()
-        updates = batch.select(*TOTALS_COLUMNS)
-        current = existing_table(spark, table)
-        if current is not None:
-            months = touched_months(updates)
-            kept = (current.where(F.col("month").isin(months)).select(*TOTALS_COLUMNS)
-                    .join(updates.select("lease_id", "month"), ["lease_id", "month"], "left_anti"))
-            updates = kept.unionByName(updates)
-        updates.write.mode("overwrite").partitionBy("month").parquet(table)
-        batch.unpersist()
-    return write
-
-
 def start_monthly_totals(spark: SparkSession, landing: str, table: str, checkpoint: str,
                          files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start the streaming (lease, month) totals from `landing`, upserted into `table`."""
-    totals = (new_entries(spark, landing, files_per_batch).groupBy("lease_id", "month")
-              .agg(F.sum("sales_volume").alias("sales"), F.count(F.lit(1)).alias("entries")))
-    writer = (totals.writeStream.outputMode("update")
-              .foreachBatch(_upsert_months(table))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    """Start the streaming (lease, month) totals from `landing`; the entries they sum are kept beside `table`."""
+    entries = f"{table}-entries"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        months = _append_new(batch, batch_id, entries)
+        if months:
+            held = batch.sparkSession.read.parquet(entries).where(_in_months(months))
+            totals = held.groupBy("lease_id", "month").agg(F.sum("sales_volume").alias("sales"), F.count(F.lit(1)).alias("entries"))
+            totals.write.mode("overwrite").partitionBy("month").parquet(table)
+
+    return _start(sales_stream(spark, landing, files_per_batch), write, checkpoint, available_now)
 
 
 def read_totals_table(spark: SparkSession, table: str) -> DataFrame:

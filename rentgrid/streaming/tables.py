@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
 def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at `path`, or None when nothing has been written there yet."""
-    try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except AnalysisException:
-        return None
+    """The Parquet table at `path`, or None when there is no such folder yet.
+
+    Any other problem with the table is raised: taking it for a missing table
+    would let the next write replace what it holds.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    storage = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return spark.read.parquet(path) if storage.exists(folder) else None

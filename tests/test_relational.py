@@ -47,8 +47,9 @@ def test_budget_export_layout(spark, sf0001, tmp_path):
     revenue.export_budget(budget, "2025-07-01", out)
     with open(glob.glob(os.path.join(out, "*.csv"))[0]) as fh:
         header = next(csv.reader(fh))
-    assert header[:3] == ["DONOTIMPORT", "BUDGET_ID", "ACCOUNT_NUMBER"]
-    assert header[11] == "Month Ended July 2025" and header[-1] == "Month Ended June 2026"
+    assert header[:10] == ["DONOTIMPORT", "BUDGET_ID", "ACCT_NO", "DEPT_ID", "LOCATION_ID", "GLDIMLEASE", "CUSTOMERID",
+                           "VENDORID", "ITEMID", "CLASSID"]
+    assert header[10] == "Month Ended July 2025" and header[-1] == "Month Ended June 2026"
     assert spark.read.option("header", True).csv(out).count() == budget.count()
 
 
