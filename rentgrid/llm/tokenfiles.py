@@ -103,8 +103,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             for i in range(len(batch)):
                 row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
                 n, width, blocks = row["n_ids"], row["width"], []
+                each = width * (8 if row["unit"] == "bit" else 1)
                 for number, at in enumerate(range(0, n, BLOCK_IDS)):
-                    blocks.append(from_planes(row["planes"][number * width:(number + 1) * width], min(BLOCK_IDS, n - at), width, row["unit"]))
+                    blocks.append(from_planes(row["planes"][number * each:(number + 1) * each], min(BLOCK_IDS, n - at), width, row["unit"]))
                 data = np.concatenate(blocks).tobytes()
                 ends = np.cumsum(row["lengths"])
                 starts = ends - row["lengths"]

@@ -120,6 +120,8 @@ def _parse(data: bytes, start: int) -> tuple[dict, int]:
     head_end = data.find(b"\r\n\r\n", start)
     if not line or head_end < 0:
         raise ValueError("no record header")
+    if _VERSION_LINE.search(data, line.end(), head_end):
+        raise ValueError("the header is cut off by another record")
     head = bytes(data[line.end():head_end]).decode("utf-8", "replace")
     fields = {name.strip().lower(): value.strip() for name, _, value in (x.partition(":") for x in head.split("\r\n"))}
     if not fields.get("content-length", "").isdigit():
