@@ -15,7 +15,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 ID_TYPE = np.dtype("<u4")
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 
