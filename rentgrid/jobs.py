@@ -2,7 +2,9 @@
 returns one report as a DataFrame, with the parameters of the standard run.
 
 Every job has the signature `job(spark, location)`; `location` is the folder
-holding `<table>.parquet` for each leasing table.  The reporting dates below
+holding `<table>.parquet` for each leasing table, or the opened tables, such as
+`load_tables(spark, folder).scoped(company_id=1)` for the report of one company;
+staging and validation take a folder.  The reporting dates below
 are those of the standard run; the report functions in `rentgrid.plans` and
 `rentgrid.operators` take any dates.
 """
@@ -20,7 +22,7 @@ from rentgrid.plans import (abstract, deposits as deposit_reports, lease_terms,
 from rentgrid.session import scratch_path
 from rentgrid.sources import feeds
 from rentgrid.sources.feeds import unit_status_feed_from_units
-from rentgrid.sources.tables import load_tables
+from rentgrid.sources.tables import LeasingTables, load_tables
 
 # As-of date of the standard point-in-time reports.
 REPORT_DATE = dt.date(2025, 6, 15)
@@ -37,8 +39,8 @@ MOVE_PERIOD = (dt.date(2025, 1, 1), dt.date(2025, 7, 1))
 EXPIRY_RANGE = (dt.date(2025, 7, 1), dt.date(2027, 6, 30))
 
 
-def _t(spark: SparkSession, location: str):
-    return load_tables(spark, location)
+def _t(spark: SparkSession, location: str | LeasingTables) -> LeasingTables:
+    return location if isinstance(location, LeasingTables) else load_tables(spark, location)
 
 
 # ---- building blocks -------------------------------------------------------
@@ -143,6 +145,11 @@ def occupancy_totals(spark: SparkSession, location: str) -> DataFrame:
     return occupancy.occupancy_totals(_t(spark, location), REPORT_DATE)
 
 
+def occupancy_portfolio_totals(spark: SparkSession, location: str) -> DataFrame:
+    """The occupancy totals of all properties together."""
+    return occupancy.occupancy_totals(_t(spark, location), REPORT_DATE, per_property=False)
+
+
 def occupancy_monthly_trend(spark: SparkSession, location: str) -> DataFrame:
     return occupancy.occupancy_monthly_trend(_t(spark, location), occupancy.month_ends(TREND_YEAR))
 
@@ -355,8 +362,9 @@ def unit_status_filter(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _deposit_feeds(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
-    return (feeds.landed(spark, location, "deposit_invoices", feeds.DEPOSIT_INVOICES_SCHEMA),
-            feeds.landed(spark, location, "lease_deposit_refunds", feeds.DEPOSIT_REFUNDS_SCHEMA))
+    folder = _t(spark, location).location
+    return (feeds.landed(spark, folder, "deposit_invoices", feeds.DEPOSIT_INVOICES_SCHEMA),
+            feeds.landed(spark, folder, "lease_deposit_refunds", feeds.DEPOSIT_REFUNDS_SCHEMA))
 
 
 def lease_deposit_list(spark: SparkSession, location: str) -> DataFrame:
@@ -384,12 +392,14 @@ def rent_roll_deposit_balance(spark: SparkSession, location: str) -> DataFrame:
 
 def late_charge_terms(spark: SparkSession, location: str) -> DataFrame:
     """Late-fee policies of the leases with their steps."""
-    return lease_terms.late_charge_terms(_t(spark, location), *lease_terms.landed_late_charges(spark, location))
+    t = _t(spark, location)
+    return lease_terms.late_charge_terms(t, *lease_terms.landed_late_charges(spark, t.location))
 
 
 def cpi_adjustments(spark: SparkSession, location: str) -> DataFrame:
     """The latest price-index adjustment of each indexed charge."""
-    return lease_terms.cpi_adjustments(_t(spark, location), *lease_terms.landed_cpi(spark, location), REPORT_DATE)
+    t = _t(spark, location)
+    return lease_terms.cpi_adjustments(t, *lease_terms.landed_cpi(spark, t.location), REPORT_DATE)
 
 
 def lease_abstract(spark: SparkSession, location: str) -> DataFrame:

@@ -115,6 +115,5 @@ def future_rent_steps(t: LeasingTables, D, active: DataFrame | None = None) -> D
                .dropDuplicates(["charge_id", "effective_date", "amount", "frequency"]))
     steps = (amounts.join(charges.select("charge_id", "lease_id", "unit_id"), "charge_id")
              .join(active.select(*PAIR), PAIR, "left_semi"))
-    counts = steps.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("step_count"))
-    return (steps.join(counts, PAIR)
+    return (steps.withColumn("step_count", F.count(F.lit(1)).over(Window.partitionBy(*PAIR)))
             .select(*PAIR, "charge_id", "effective_date", "amount", "frequency", "step_count"))

@@ -115,24 +115,26 @@ def occupancy_summary(t: LeasingTables, D, unit_classes=None, month_to_month=Non
 
 
 def occupancy_totals(t: LeasingTables, D, unit_classes=None, month_to_month=None,
-                     ignore_end_date: bool = False) -> DataFrame:
-    """Per property: units, units by class, allocated occupied and vacant area, occupancy, charges."""
+                     ignore_end_date: bool = False, per_property: bool = True) -> DataFrame:
+    """Units, units by class, allocated occupied and vacant area, occupancy and charges per property.
+
+    `per_property=False` gives the same figures for all properties together, as one row.
+    """
     rows = occupancy_rows(t, D, unit_classes, month_to_month, ignore_end_date)
-    zero = F.lit(0.0)
-    by_class = (rows.select("property_id", "unit_class", "unit_id").distinct()
-                .groupBy("property_id", "unit_class").agg(F.count(F.lit(1)).alias("units"))
-                .groupBy("property_id")
-                .agg(F.sort_array(F.collect_list(F.struct("unit_class", "units"))).alias("units_by_class")))
-    totals = (rows.groupBy("property_id")
-              .agg(F.count_distinct("unit_id").alias("units"),
-                   F.sum("allocated_occupied_area").alias("occupied_area"),
-                   F.sum("allocated_vacant_area").alias("vacant_area"),
-                   F.coalesce(F.sum("rent"), zero).alias("rent"),
-                   F.coalesce(F.sum("other"), zero).alias("other")))
+    keys = ["property_id"] if per_property else []
+    sums = {"occupied_area": "allocated_occupied_area", "vacant_area": "allocated_vacant_area", "rent": "rent", "other": "other"}
+    # A unit has one class, so the units of the classes add up.
+    by_class = (rows.groupBy(*keys, "unit_class")
+                .agg(F.count_distinct("unit_id").alias("units"), *[F.sum(c).alias(name) for name, c in sums.items()]))
+    totals = (by_class.groupBy(*keys)
+              .agg(F.sum("units").alias("all_units"),
+                   F.sort_array(F.collect_list(F.struct("unit_class", "units"))).alias("units_by_class"),
+                   *[F.sum(name).alias(name) for name in sums]))
     whole = F.col("occupied_area") + F.col("vacant_area")
-    return (totals.join(by_class, "property_id")
-            .select("property_id", "units", "units_by_class", "occupied_area", "vacant_area",
-                    percent(F.col("occupied_area"), whole).alias("occupied_pct"), "rent", "other"))
+    zero = F.lit(0.0)
+    return totals.select(*keys, F.coalesce("all_units", F.lit(0)).alias("units"), "units_by_class", "occupied_area", "vacant_area",
+                         percent(F.col("occupied_area"), whole).alias("occupied_pct"),
+                         F.coalesce("rent", zero).alias("rent"), F.coalesce("other", zero).alias("other"))
 
 
 def month_ends(year: int) -> list[dt.date]:

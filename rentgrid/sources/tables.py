@@ -8,6 +8,8 @@ lazily from `<location>/<table>.parquet` with its declared schema and exposes:
 * `staged(name)` - the live rows renamed to staged names, company ids cast to
                    integers and a NULL unit floor plan shown as one space.
 
+`scoped(...)` gives the same tables for one company, or for some entities or properties only.
+
 Nothing is read until an action runs; filters and column choices made by the
 reports are pushed into the Parquet scans by Spark.
 """
@@ -20,8 +22,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentgrid.params import select_values
 from rentgrid.sources.schemas import RAW_SCHEMAS, REDELIVERED, STAGED_NAMES
 
+# How a table's rows belong to a property: its reference column and the table that it points at.  Reports join
+# the tables that are not listed to one of these.
+OWNERS = {"units": ("property_id", "properties"), "leases": ("property_id", "properties"),
+          "lease_deposits": ("lease_id", "leases"), "rent_percentages": ("lease_id", "leases"),
+          "sales_entry": ("lease_id", "leases")}
+
 
 class SchemaMismatch(ValueError):
     """A landed table lacks a declared column or stores it with another type."""
@@ -82,8 +91,29 @@ class LeasingTables:
     spark: SparkSession
     location: str
     verify: bool = False
+    scope: Column | None = None
     _cache: dict = field(default_factory=dict, repr=False)
 
+    def scoped(self, company_id: int | None = None, entities=None, property_names=None) -> LeasingTables:
+        """The tables with the rows of the chosen properties only; None means any, an empty list none.
+
+        Soft-deleted properties count as well, so the rows of all companies together are those of the
+        unscoped tables, apart from rows that belong to no property.
+        """
+        chosen = (select_values(to_int(F.col("company_relation_id")), None if company_id is None else [company_id])
+                  & select_values(F.col("entity_id"), entities) & select_values(F.col("name"), property_names))
+        return LeasingTables(self.spark, self.location, self.verify, chosen if self.scope is None else self.scope & chosen)
+
+    def _in_scope(self, df: DataFrame, name: str) -> DataFrame:
+        if self.scope is None:
+            return df
+        if name == "properties":
+            return df.where(self.scope)
+        if name not in OWNERS:
+            return df
+        column, owner = OWNERS[name]
+        return df.join(self.raw(owner).select(F.col("id").alias(column)), column, "left_semi").select(*df.columns)
+
     def path(self, name: str) -> str:
         return os.path.join(self.location, f"{name}.parquet")
 
@@ -94,7 +124,7 @@ class LeasingTables:
         if key not in self._cache:
             if self.verify:
                 check_schema(self.spark, self.path(name), name)
-            self._cache[key] = self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name))
+            self._cache[key] = self._in_scope(self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name)), name)
         return self._cache[key]
 
     def live(self, name: str) -> DataFrame:

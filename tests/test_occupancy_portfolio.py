@@ -17,6 +17,7 @@ CASES = [
     ("occupancy_detail", ["unit_id", "lease_id"]),
     ("occupancy_summary", ["property_id", "unit_name", "unit_class"]),
     ("occupancy_totals", ["property_id"]),
+    ("occupancy_portfolio_totals", None),
     ("occupancy_monthly_trend", ["property_id", "month_end"]),
     ("tenant_rent_concentration", ["tenant_id"]),
     ("weighted_lease_term", ["property_id"]),
