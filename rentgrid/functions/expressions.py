@@ -119,7 +119,8 @@ def days_in_month(d: Column) -> Column:
 
 
 def date_lit(value) -> Column:
-    return F.lit(str(value)).cast("date")
+    """A date as a column; a column is returned as it is, so rules can also be applied to many dates at once."""
+    return value if isinstance(value, Column) else F.lit(str(value)).cast("date")
 
 
 def in_period(column: Column, lo, hi, closed: str = "both") -> Column:

@@ -11,6 +11,8 @@ from rentgrid.sources.tables import LeasingTables
 def deposit_facts(t: LeasingTables) -> DataFrame:
     """Per lease holding live deposits: count and which refundable values occur.
 
+    `refundable_values` counts a deposit without the flag as not refundable.
+
     Aggregated before any join so a lease's deposits never multiply its rows.
     """
     return (t.staged("lease_deposits")
@@ -18,7 +20,7 @@ def deposit_facts(t: LeasingTables) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("deposits"),
                  F.bool_or(F.col("refundable") == F.lit(True)).alias("any_refundable"),
                  F.bool_or(F.col("refundable") == F.lit(False)).alias("any_not_refundable"),
-                 F.count_distinct(F.coalesce(F.col("refundable").cast("int"), F.lit(-1))).alias("refundable_values")))
+                 F.count_distinct(F.coalesce("refundable", F.lit(False))).alias("refundable_values")))
 
 
 def flags_from_facts(facts_prefix: str = "") -> list:

@@ -36,7 +36,7 @@ def lease_unit_rows(t: LeasingTables) -> DataFrame:
 
 
 def standard_rule(D, ignore_end_date: bool = False):
-    """Boolean column: a lease-unit row is active on D under the standard rule."""
+    """Boolean column: a lease-unit row is active on D, a date or a date column, under the standard rule."""
     d = date_lit(D)
     moved_in = F.coalesce(F.col("unit_move_in"), F.col("lease_start")) <= d
     status = F.col("lease_status")

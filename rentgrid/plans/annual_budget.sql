@@ -6,8 +6,11 @@ c AS (
   FROM live_lease_recurring_charge_amounts a
   JOIN live_lease_recurring_charges ch ON ch.id = a.recurring_charge_id
   JOIN live_units u ON u.id = ch.unit_id
+  JOIN live_properties p ON p.id = u.property_id
   JOIN live_leases l ON l.id = ch.lease_id
-  WHERE (ch.terminate_date IS NULL OR ch.terminate_date >= DATE '{B}')
+  JOIN live_tenants t ON t.id = l.primaryTenantId
+  WHERE l.status IS NOT NULL AND l.month_to_month IS NOT NULL
+    AND (ch.terminate_date IS NULL OR ch.terminate_date >= DATE '{B}')
     AND a.effective_date <= (DATE '{B}' + INTERVAL 12 MONTH)::DATE
     AND (l."end" IS NULL OR a.effective_date <= l."end")),
 x AS (
@@ -41,6 +44,6 @@ g AS (
 SELECT g.item_id, g.lease_id, g.property_id, l.name AS lease_name, p.department AS department_id,
   p.property_location_id AS location_id, t.tenant_id AS customer_id, t.vendor_id, p.class_id,
   month_01, month_02, month_03, month_04, month_05, month_06, month_07, month_08, month_09, month_10, month_11, month_12
-FROM g LEFT JOIN live_leases l ON l.id = g.lease_id
-LEFT JOIN live_tenants t ON t.id = l.primaryTenantId
-LEFT JOIN live_properties p ON p.id = g.property_id
+FROM g JOIN live_leases l ON l.id = g.lease_id
+JOIN live_tenants t ON t.id = l.primaryTenantId
+JOIN live_properties p ON p.id = g.property_id

@@ -3,8 +3,8 @@
 `occupancy_detail` takes the rent roll's rows (unit x active lease, or one
 vacant row) and splits each unit's area into occupied and vacant parts, raw and
 allocated across the unit's leases, with rent and other charges at their billed
-amounts.  As the occupancy report has always done, a lease's charges are
-counted once per distinct refundable value among its deposits.
+amounts.  As the occupancy report has always done, a lease's charges count
+twice when some of its deposits are refundable and some are not.
 
 `occupancy_monthly_trend` applies the as-of rules at twelve month ends in one
 plan: lease-unit rows and area history are expanded by the month list (a fixed
@@ -16,12 +16,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentgrid.functions.expressions import percent, safe_ratio
 from rentgrid.operators.deposits import deposit_facts
-from rentgrid.operators.leases import PAIR, lease_unit_rows
+from rentgrid.operators.leases import PAIR, lease_unit_rows, standard_rule
 from rentgrid.params import add_months
 from rentgrid.plans.rent_roll import RentRollInputs, rent_roll_inputs, roll_rows
 from rentgrid.sources.tables import LeasingTables
@@ -142,16 +142,6 @@ def month_ends(year: int) -> list[dt.date]:
     return [add_months(dt.date(year, m, 1), 1) - dt.timedelta(days=1) for m in range(1, 13)]
 
 
-def _active_at(month: Column) -> Column:
-    """The standard as-of rule evaluated against a date column."""
-    moved_in = F.coalesce(F.col("unit_move_in"), F.col("lease_start")) <= month
-    mtm = F.coalesce(F.col("month_to_month"), F.lit(False))
-    running = ((mtm & (F.col("lease_termination").isNull() | (F.col("lease_termination") > month)))
-               | F.col("lease_end").isNull() | (F.col("lease_end") > month))
-    status = F.col("lease_status")
-    return status.isNotNull() & (status != F.lit("canceled")) & moved_in & running
-
-
 def occupancy_monthly_trend(t: LeasingTables, months: list[dt.date], area_type: str = "Total") -> DataFrame:
     """Per (property, month end): units, occupied units, total and occupied area, occupancy percentage."""
     month_array = F.array(*[F.lit(m) for m in months])
@@ -161,7 +151,7 @@ def occupancy_monthly_trend(t: LeasingTables, months: list[dt.date], area_type:
              .withColumn("month_end", F.explode(month_array)))
     occupied = (lease_unit_rows(t)
                 .withColumn("month_end", F.explode(month_array))
-                .where(_active_at(F.col("month_end")))
+                .where(standard_rule(F.col("month_end")))
                 .select("unit_id", "month_end").distinct()
                 .withColumn("occupied", F.lit(True)))
     history = (t.staged_rows("unit_square_footage_items")

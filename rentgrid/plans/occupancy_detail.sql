@@ -3,7 +3,7 @@ WITH u AS (
   SELECT u.id AS unit_id, u.property_id, u.name AS unit_name, u.unit_class, s.area, s.property_area
   FROM live_units u JOIN live_properties p ON p.id = u.property_id JOIN unit_area_share s ON s.unit_id = u.id),
 cnt AS (SELECT unit_id, count(*) AS n FROM active_lease_units GROUP BY unit_id),
-mult AS (SELECT lease_id, count(DISTINCT coalesce(CAST(refundable AS INTEGER), -1)) AS k FROM live_lease_deposits GROUP BY lease_id),
+mult AS (SELECT lease_id, count(DISTINCT coalesce(refundable, false)) AS k FROM live_lease_deposits GROUP BY lease_id),
 ch AS (SELECT lease_id, unit_id,
          sum(CASE WHEN is_rent THEN amount ELSE 0 END) AS rent,
          sum(CASE WHEN NOT is_rent THEN amount ELSE 0 END) AS other

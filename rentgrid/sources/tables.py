@@ -28,7 +28,7 @@ from rentgrid.sources.schemas import RAW_SCHEMAS, REDELIVERED, STAGED_NAMES
 # How a table's rows belong to a property: its reference column and the table that it points at.  Reports join
 # the tables that are not listed to one of these.
 OWNERS = {"units": ("property_id", "properties"), "leases": ("property_id", "properties"),
-          "lease_deposits": ("lease_id", "leases"), "rent_percentages": ("lease_id", "leases"),
+          "lease_recurring_charges": ("unit_id", "units"), "lease_deposits": ("lease_id", "leases"), "rent_percentages": ("lease_id", "leases"),
           "sales_entry": ("lease_id", "leases")}
 
 
