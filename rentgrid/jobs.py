@@ -17,8 +17,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from rentgrid.operators import areas, charges, deposits, leases, ordering
-from rentgrid.plans import (abstract, deposits as deposit_reports, lease_terms, lifecycle, occupancy, pick_lists, portfolio,
-                            rent_roll, revenue, sales, staging)
+from rentgrid.params import add_months
+from rentgrid.plans import (abstract, deposits as deposit_reports, exceptions, lease_terms, lifecycle, occupancy, pick_lists,
+                            portfolio, rent_history, rent_roll, report_book, revenue, sales, staging)
 from rentgrid.session import scratch_path
 from rentgrid.sources import feeds
 from rentgrid.sources.feeds import unit_status_feed_from_units
@@ -150,6 +151,11 @@ def occupancy_portfolio_totals(spark: SparkSession, location: str) -> DataFrame:
     return occupancy.occupancy_totals(_t(spark, location), REPORT_DATE, per_property=False)
 
 
+def portfolio_occupancy(spark: SparkSession, location: str) -> DataFrame:
+    """Occupancy of the portfolio, each company and each entity."""
+    return occupancy.portfolio_occupancy(_t(spark, location), REPORT_DATE)
+
+
 def occupancy_monthly_trend(spark: SparkSession, location: str) -> DataFrame:
     return occupancy.occupancy_monthly_trend(_t(spark, location), occupancy.month_ends(TREND_YEAR))
 
@@ -188,8 +194,52 @@ def unit_vacancy_gaps(spark: SparkSession, location: str) -> DataFrame:
     return portfolio.unit_vacancy_gaps(_t(spark, location))
 
 
+def rent_roll_changes(spark: SparkSession, location: str) -> DataFrame:
+    """How the rent roll moved in the year before the report date."""
+    return rent_history.rent_roll_changes(_t(spark, location), add_months(REPORT_DATE, -12), REPORT_DATE)
+
+
+def releasing_spreads(spark: SparkSession, location: str) -> DataFrame:
+    return rent_history.releasing_spreads(_t(spark, location))
+
+
+def straight_line_rent(spark: SparkSession, location: str) -> DataFrame:
+    return rent_history.straight_line_rent(_t(spark, location))
+
+
+def billing_exceptions(spark: SparkSession, location: str) -> DataFrame:
+    return exceptions.billing_exceptions(_t(spark, location), REPORT_DATE)
+
+
+def lease_critical_dates(spark: SparkSession, location: str) -> DataFrame:
+    """What falls due on active leases in the twelve months after the report date."""
+    t = _t(spark, location)
+    controls, _ = lease_terms.landed_cpi(spark, t.location, t.stood)
+    return exceptions.lease_critical_dates(t, REPORT_DATE, add_months(REPORT_DATE, 12), controls)
+
+
+# ---- report book -------------------------------------------------------------
+
+def _book_dates() -> report_book.BookDates:
+    return report_book.BookDates(REPORT_DATE, EXPIRY_RANGE, PROJECTION_YEAR, BUDGET_DATE, PROJECTION_YEARS)
+
+
+def company_report_book(spark: SparkSession, location: str) -> DataFrame:
+    """Issues the report book of every company in a new run folder; returns its control totals."""
+    return report_book.issue_book(_t(spark, location), _run_folder(spark, "book"), _book_dates())
+
+
+def report_restatements(spark: SparkSession, location: str) -> DataFrame:
+    """How the book's reports read now against how they read on the report date."""
+    return report_book.report_restatements(_t(spark, location), REPORT_DATE, _book_dates())
+
+
 # ---- sales -------------------------------------------------------------------
 
+def sales_restatements(spark: SparkSession, location: str) -> DataFrame:
+    return sales.sales_restatements(_t(spark, location))
+
+
 def monthly_sales_by_lease(spark: SparkSession, location: str) -> DataFrame:
     return sales.monthly_sales_by_lease(_t(spark, location))
 
@@ -308,6 +358,11 @@ def charge_items(spark: SparkSession, location: str) -> DataFrame:
     return pick_lists.charge_items(_t(spark, location), REPORT_DATE)
 
 
+def pick_list_choices(spark: SparkSession, location: str) -> DataFrame:
+    """Every pick list's values with the earlier choices under which they occur."""
+    return pick_lists.pick_list_choices(_t(spark, location), REPORT_DATE)
+
+
 def floor_plans(spark: SparkSession, location: str) -> DataFrame:
     return pick_lists.floor_plans(_t(spark, location))
 
@@ -361,20 +416,16 @@ def unit_status_filter(spark: SparkSession, location: str) -> DataFrame:
     return rent_roll.summarized_rent_roll_by_unit_status(t, REPORT_DATE, unit_status_feed_from_units(t))
 
 
-def _deposit_feeds(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
-    folder = _t(spark, location).location
-    return (feeds.landed(spark, folder, "deposit_invoices", feeds.DEPOSIT_INVOICES_SCHEMA),
-            feeds.landed(spark, folder, "lease_deposit_refunds", feeds.DEPOSIT_REFUNDS_SCHEMA))
-
-
 def lease_deposit_list(spark: SparkSession, location: str) -> DataFrame:
     """Deposits per lease with type, refundable flag, invoice and refund sum."""
-    return deposit_reports.lease_deposit_list(_t(spark, location), _deposit_feeds(spark, location)[1])
+    t = _t(spark, location)
+    return deposit_reports.lease_deposit_list(t, feeds.deposit_feeds(t)[1])
 
 
 def deposit_ledger(spark: SparkSession, location: str) -> DataFrame:
     """Invoiced deposits with their invoice, payments, refunds and balance."""
-    return deposit_reports.deposit_ledger(_t(spark, location), *_deposit_feeds(spark, location))
+    t = _t(spark, location)
+    return deposit_reports.deposit_ledger(t, *feeds.deposit_feeds(t))
 
 
 def deposit_totals(spark: SparkSession, location: str) -> DataFrame:
@@ -384,7 +435,8 @@ def deposit_totals(spark: SparkSession, location: str) -> DataFrame:
 
 def rent_roll_deposit_balance(spark: SparkSession, location: str) -> DataFrame:
     """The rent roll's units with the deposit balance of each lease on the unit of its first deposit."""
-    t, (invoices, refunds) = _t(spark, location), _deposit_feeds(spark, location)
+    t = _t(spark, location)
+    invoices, refunds = feeds.deposit_feeds(t)
     balances = deposit_reports.lease_deposit_balances(t, feeds.totals_by_lease(invoices), refunds)
     roll = rent_roll.summarized_rent_roll(t, REPORT_DATE).select("property_id", "unit_id", "unit_name", "lease_id")
     return deposit_reports.rent_roll_deposit_balance(roll, balances)
@@ -393,13 +445,13 @@ def rent_roll_deposit_balance(spark: SparkSession, location: str) -> DataFrame:
 def late_charge_terms(spark: SparkSession, location: str) -> DataFrame:
     """Late-fee policies of the leases with their steps."""
     t = _t(spark, location)
-    return lease_terms.late_charge_terms(t, *lease_terms.landed_late_charges(spark, t.location))
+    return lease_terms.late_charge_terms(t, *lease_terms.landed_late_charges(spark, t.location, t.stood))
 
 
 def cpi_adjustments(spark: SparkSession, location: str) -> DataFrame:
     """The latest price-index adjustment of each indexed charge."""
     t = _t(spark, location)
-    return lease_terms.cpi_adjustments(t, *lease_terms.landed_cpi(spark, t.location), REPORT_DATE)
+    return lease_terms.cpi_adjustments(t, *lease_terms.landed_cpi(spark, t.location, t.stood), REPORT_DATE)
 
 
 def lease_abstract(spark: SparkSession, location: str) -> DataFrame:

@@ -15,24 +15,25 @@ from rentgrid.params import as_date
 from rentgrid.sources.tables import LeasingTables
 
 
-def latest_areas(t: LeasingTables, D, area_type: str = "Total") -> DataFrame:
+def latest_areas(items: DataFrame, D, area_type: str = "Total", keys: list[str] = ["unit_id"]) -> DataFrame:
     """Per unit with history of the type dated by D: (unit_id, latest struct of as_of_date and area_value).
 
+    `items` is the staged area history.  With a date column for D, `keys` names it too.
+
     The latest-date, largest-value pick is one `max` of a (date, value) struct
     per unit: structs order by date, then value, with NULL values lowest, so
     the value is NULL only when every measurement on the latest date is NULL.
     A max ignores re-delivered copies, so the history needs no de-duplication,
     and it is combined map-side before the shuffle.
     """
-    return (t.staged_rows("unit_square_footage_items")
-            .where((F.col("area_type") == F.lit(area_type)) & (F.col("as_of_date") <= date_lit(as_date(D))))
-            .groupBy("unit_id")
+    return (items.where((F.col("area_type") == F.lit(area_type)) & (F.col("as_of_date") <= date_lit(D)))
+            .groupBy(*keys)
             .agg(F.max(F.struct("as_of_date", "area_value")).alias("latest")))
 
 
-def with_area(units: DataFrame, history: DataFrame) -> DataFrame:
+def with_area(units: DataFrame, history: DataFrame, keys: list[str] = ["unit_id"]) -> DataFrame:
     """Adds area (history value, else base area) and from_history to unit rows carrying base_area."""
-    return (units.join(history, "unit_id", "left")
+    return (units.join(history, keys, "left")
             .select(*units.columns, F.coalesce(F.col("latest.area_value"), F.col("base_area")).alias("area"),
                     F.col("latest.area_value").isNotNull().alias("from_history")))
 
@@ -42,7 +43,8 @@ def unit_area_as_of(t: LeasingTables, D, area_type: str = "Total",
     """One row per live unit: unit_id, property_id, area, from_history."""
     if units is None:
         units = t.staged("units")
-    return (with_area(units.select("unit_id", "property_id", "base_area"), latest_areas(t, D, area_type))
+    history = latest_areas(t.staged_rows("unit_square_footage_items"), as_date(D), area_type)
+    return (with_area(units.select("unit_id", "property_id", "base_area"), history)
             .select("unit_id", "property_id", "area", "from_history"))
 
 

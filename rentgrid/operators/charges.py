@@ -48,27 +48,29 @@ def valid_amount(D) -> "F.Column":
             & ((freq != F.lit(ONE_TIME)) | age.between(1, 30)))
 
 
+def latest_amounts(amounts: DataFrame, D, keys: list[str] = ["charge_id"]) -> DataFrame:
+    """The valid amounts on each charge's latest date by D, ties included; equal amounts and frequencies are one row.
+
+    With a date column for D, `keys` names it too.  The window and the de-duplication share one shuffle.
+    """
+    rows = amounts.where(valid_amount(D)).select(*keys, "amount", "frequency", "effective_date")
+    return (rows.withColumn("latest_date", F.max("effective_date").over(Window.partitionBy(*keys)))
+            .where(F.col("effective_date") == F.col("latest_date")).drop("latest_date")
+            .dropDuplicates([*keys, "amount", "frequency"]))
+
+
 def current_charge_amounts(t: LeasingTables, D, items=None) -> DataFrame:
     """Amounts in force per charge on D, classed as base rent or other.
 
     Candidates are valid amounts of charges not terminated before D; per charge
     those on the latest candidate date are kept, ties included, and candidates
-    equal in amount and frequency are one row.  The window and the
-    de-duplication share one shuffle on the charge id.
+    equal in amount and frequency are one row.
     """
     D = as_date(D)
     charges = (classified_charges(t)
                .where((F.col("terminate_date").isNull() | (F.col("terminate_date") >= date_lit(D)))
                       & select_values(F.col("item_id"), items)))
-    amounts = (t.staged_rows("lease_recurring_charge_amounts")
-               .where(valid_amount(D))
-               .select("charge_id", "amount", "frequency", "effective_date"))
-    latest = Window.partitionBy("charge_id")
-    current = (amounts
-               .withColumn("latest_date", F.max("effective_date").over(latest))
-               .where(F.col("effective_date") == F.col("latest_date"))
-               .dropDuplicates(["charge_id", "amount", "frequency"]))
-    return (current.join(charges, "charge_id")
+    return (latest_amounts(t.staged_rows("lease_recurring_charge_amounts"), D).join(charges, "charge_id")
             .select("charge_id", "lease_id", "unit_id", "property_id", "item_id", "amount",
                     "frequency", "effective_date", "is_rent"))
 

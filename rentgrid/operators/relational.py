@@ -1,6 +1,7 @@
 """General relational helpers the reports are assembled from.
 
 * `lookup_first` - the first match from another dataset per key (never multiplies rows);
+* `value_at` - the value of a dated series in force on each row's own date;
 * `lookup_all` - every match per key as a sorted list, optionally joined into text;
 * `distinct_names` - distinct texts of a group joined with a separator;
 * `pivot_periods` - one zero-filled column per period offset from an anchor;
@@ -26,6 +27,23 @@ def lookup_first(df: DataFrame, other: DataFrame, on: list[str], order: list[str
     return df.join(picked, on, "left")
 
 
+def value_at(rows: DataFrame, dated: DataFrame, on: list[str], series: list[str], at: str, date: str, value: str,
+             look: str = "back") -> DataFrame:
+    """As-of join with a date of its own for each row: `value` of each series on the date in column `at`.
+
+    `dated` holds series of values, one per `on` and `series`, each with at most one value per date.  Looking back
+    takes the latest value dated by `at`, looking forward the earliest one dated from it on; a NULL `at` bounds
+    nothing.  Gives each distinct row once per matching series that has such a value.  Values are reduced map-side.
+    """
+    if look not in ("back", "forward"):
+        raise ValueError(look)
+    back = look == "back"
+    in_reach = F.col(date) <= F.col(at) if back else F.col(date) >= F.col(at)
+    pick = (F.max_by if back else F.min_by)(value, date)
+    matches = rows.join(dated, on).where(F.col(at).isNull() | in_reach)
+    return matches.groupBy(*rows.columns, *series).agg(pick.alias(value))
+
+
 def lookup_all(df: DataFrame, other: DataFrame, on: list[str], fields: list[str], name: str,
                sep: str | None = None) -> DataFrame:
     """Left-join every match of `other` per key as a sorted list of structs (or text joined by `sep`).

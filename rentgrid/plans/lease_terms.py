@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from rentgrid.functions.expressions import date_lit
 from rentgrid.params import as_date, month_to_month_filter, select_values
 from rentgrid.sources.schemas import OPTIONAL_SCHEMAS
-from rentgrid.sources.tables import LeasingTables, live_as_of
+from rentgrid.sources.tables import LeasingTables, as_it_stood, live_as_of
 
 
 def read_optional(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -35,16 +35,21 @@ def _scoped_leases(t: LeasingTables) -> DataFrame:
     return t.staged("leases").join(props, "property_id")
 
 
-def landed_late_charges(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
-    """Late-fee policies, and their steps taken out of the list that each policy carries."""
-    policies = spark.read.parquet(os.path.join(location, "lease_late_charges.parquet"))
+def _landed(spark: SparkSession, location: str, name: str, stood) -> DataFrame:
+    rows = spark.read.parquet(os.path.join(location, f"{name}.parquet"))
+    return rows if stood is None else as_it_stood(rows, stood)
+
+
+def landed_late_charges(spark: SparkSession, location: str, stood=None) -> tuple[DataFrame, DataFrame]:
+    """Late-fee policies, and their steps taken out of the list that each policy carries; as they stood on a day, if given."""
+    policies = _landed(spark, location, "lease_late_charges", stood)
     steps = policies.select(F.col("id").alias("lease_late_charge_id"), F.explode("steps").alias("step"))
     return policies.drop("steps"), steps.select("lease_late_charge_id", "step.*")
 
 
-def landed_cpi(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
-    """Price-index controls, and the adjustments taken out of the list that each control carries."""
-    controls = spark.read.parquet(os.path.join(location, "lease_recurring_charge_cpi_controls.parquet"))
+def landed_cpi(spark: SparkSession, location: str, stood=None) -> tuple[DataFrame, DataFrame]:
+    """Price-index controls, and the adjustments taken out of the list that each control carries; as they stood on a day, if given."""
+    controls = _landed(spark, location, "lease_recurring_charge_cpi_controls", stood)
     history = controls.where(F.col("deleted_at").isNull()).select(F.col("lease_recurring_charge_id").alias("recurring_charge_id"), F.explode("history").alias("event"))
     return controls.drop("history"), history.select("recurring_charge_id", "event.*")
 
@@ -108,6 +113,30 @@ def insurance_policies(t: LeasingTables, insurances: DataFrame, period_start, pe
             .join(leases, "lease_id").join(pairs, "lease_id"))
 
 
+def insurance_lapses(t: LeasingTables, insurances: DataFrame, range_start, range_end) -> DataFrame:
+    """Periods within [range_start, range_end] in which a lease ran without any insurance in force.
+
+    One row per lease, not canceled, and uncovered stretch of days: lease_id, tenant_id, lapse_start, lapse_end, days.
+    A policy without a start or an end is open on that side; so is a lease without an end.  Policies are put in order
+    of their start; a lapse lies between the latest end so far and the next start.
+    """
+    first, last = date_lit(as_date(range_start)), date_lit(as_date(range_end))
+    held = (t.staged("leases").where(F.col("lease_status").isNotNull() & (F.col("lease_status") != "canceled"))
+            .select("lease_id", "primary_tenant_id", F.greatest("lease_start", first).alias("held_from"), F.least("lease_end", last).alias("held_to"))
+            .where("held_from <= held_to"))
+    policies = _live(insurances).select("lease_id", F.coalesce("effective_date", first).alias("from"), F.coalesce("expiration_date", last).alias("to"))
+    covered = policies.where(F.col("from") <= F.col("to")).join(held, "lease_id")
+    # A policy that starts after the lease's last day closes the last stretch.
+    day_after = F.date_add("held_to", 1)
+    covered = covered.unionByName(held.select("*", day_after.alias("from"), day_after.alias("to")))
+    before = Window.partitionBy("lease_id").orderBy("from", "to").rowsBetween(Window.unboundedPreceding, -1)
+    begin = F.greatest(F.date_add(F.max("to").over(before), 1), F.col("held_from"))
+    rows = covered.withColumn("lapse_start", begin).withColumn("lapse_end", F.least(F.date_sub("from", 1), F.col("held_to")))
+    return (rows.where("lapse_start <= lapse_end")
+            .select("lease_id", F.col("primary_tenant_id").alias("tenant_id"), "lapse_start", "lapse_end",
+                    (F.datediff("lapse_end", "lapse_start") + 1).alias("days")))
+
+
 def insurance_types(t: LeasingTables, insurances: DataFrame, period_start, period_end, statuses=None) -> DataFrame:
     """Insurance types expiring in the range (whether or not the policy report ignores the range)."""
     rows = insurance_policies(t, insurances, period_start, period_end, statuses)
@@ -158,22 +187,22 @@ CALCULATION_DETAILS = T.StructType([T.StructField("currentCPIDate", T.StringType
 
 
 def cpi_adjustments(t: LeasingTables, cpi_controls: DataFrame, cpi_history: DataFrame, D, statuses=None,
-                    items=None, live_only: bool = True) -> DataFrame:
+                    items=None, month_to_month: bool | None = None, live_only: bool = False) -> DataFrame:
     """Latest price-index adjustment per indexed charge: old and new amount, index, area, floor, change.
 
     The newest history row per charge is kept (ties all kept); charges without
-    history drop.  `live_only` keeps charges not terminated before D; without
-    it, terminated charges also show, as the report has historically allowed.
+    history drop.  Charges terminated before D show as well if their lease is of
+    the chosen `month_to_month` kind (any, by default), as the report has always
+    had it; `live_only` leaves them out and applies the choice to every charge.
     change_pct = adjustment / previous amount.
     """
     d = date_lit(as_date(D))
     leases = (_scoped_leases(t).where(select_values(F.col("lease_status"), statuses))
-              .select("lease_id", "lease_name", "property_name", "primary_tenant_id"))
+              .select("lease_id", "lease_name", "property_name", "primary_tenant_id", month_to_month_filter(F.col("month_to_month"), month_to_month).alias("chosen")))
     tenants = t.staged("tenants").select(F.col("tenant_id").alias("primary_tenant_id"), "tenant_name")
     units = t.staged("units").select("unit_id", "unit_name")
     charges = t.staged("lease_recurring_charges").where(select_values(F.col("item_id"), items))
-    if live_only:
-        charges = charges.where(F.col("terminate_date").isNull() | (F.col("terminate_date") >= d))
+    running = F.col("terminate_date").isNull() | (F.col("terminate_date") >= d)
     controls = _live(cpi_controls).select(F.col("lease_recurring_charge_id").alias("charge_id"),
                                           F.col("next_adjustment_date").alias("next_cpi_date"), "index_1", "area_1",
                                           "floor_percent")
@@ -187,9 +216,9 @@ def cpi_adjustments(t: LeasingTables, cpi_controls: DataFrame, cpi_history: Data
     new_amount = F.round(F.col("c.newChargeAmount").try_cast("decimal(12,4)"), 2).cast("decimal(10,2)")
     previous = F.round(F.col("c.previousChargeAmount").try_cast("decimal(12,4)"), 2).cast("decimal(10,2)")
     adjustment = F.col("c.finalAdjustmentAmount").try_cast("double")
-    rows = (charges.select("charge_id", "lease_id", "unit_id", "item_id")
+    rows = (charges.select("charge_id", "lease_id", "unit_id", "item_id", "terminate_date")
             .join(controls, "charge_id").join(history, "charge_id")
-            .join(leases, "lease_id").join(tenants, "primary_tenant_id").join(units, "unit_id"))
+            .join(leases, "lease_id").where(running & F.col("chosen") if live_only else running | F.col("chosen")).join(tenants, "primary_tenant_id").join(units, "unit_id"))
     return rows.select(
         "charge_id", "lease_id", "lease_name", "tenant_name", "property_name", "unit_name", "item_id", "adjusted_at",
         new_amount.alias("new_amount"), previous.alias("previous_amount"), adjustment.alias("adjustment"),

@@ -137,6 +137,23 @@ def occupancy_totals(t: LeasingTables, D, unit_classes=None, month_to_month=None
                          F.coalesce("rent", zero).alias("rent"), F.coalesce("other", zero).alias("other"))
 
 
+def portfolio_occupancy(t: LeasingTables, D, **choices) -> DataFrame:
+    """The occupancy summary added up for the whole portfolio, each company and each entity.
+
+    `level` is portfolio, company or entity; company_id and entity_id are NULL where a level spans them.  The ratio
+    comes from the summed areas.  Sums go through one row per property, so levels cost no further pass over the units.
+    """
+    sums = ["units", "area", "occupied_area", "rent", "other"]
+    per_property = occupancy_summary(t, D, **choices).groupBy("property_id").agg(*[F.sum(c).alias(c) for c in sums])
+    owners = t.staged("properties").select("property_id", "company_id", "entity_id")
+    totals = (per_property.join(owners, "property_id").rollup("company_id", "entity_id")
+              .agg(F.grouping_id().alias("_spans"), F.count(F.lit(1)).alias("properties"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums]))
+    level = F.when(F.col("_spans") == 3, "portfolio").when(F.col("_spans") == 1, "company").otherwise("entity")
+    return totals.where("properties > 0").select(
+        level.alias("level"), "company_id", "entity_id", "properties", "units", "area", "occupied_area",
+        (F.col("area") - F.col("occupied_area")).alias("vacant_area"), safe_ratio(F.col("occupied_area"), F.col("area")).alias("occupancy_ratio"), "rent", "other")
+
+
 def month_ends(year: int) -> list[dt.date]:
     """Last day of each month of `year`."""
     return [add_months(dt.date(year, m, 1), 1) - dt.timedelta(days=1) for m in range(1, 13)]

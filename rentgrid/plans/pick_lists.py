@@ -7,11 +7,13 @@ exactly as stored: case, padding and accents make different values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentgrid.functions.expressions import date_lit, status_label
-from rentgrid.params import as_date
+from rentgrid.params import as_date, select_values
 from rentgrid.sources.tables import LeasingTables
 
 ACTIVE_PROPERTY = "Active"
@@ -111,3 +113,54 @@ def deposit_types(t: LeasingTables) -> DataFrame:
               .select("lease_id"))
     return (t.staged("lease_deposits").join(leases, "lease_id", "left_semi")
             .select("deposit_type", "refundable").distinct())
+
+
+CHOICES = ["company_id", "entity_id", "property_type", "property_name", "lease_status"]
+
+
+def pick_list_choices(t: LeasingTables, D) -> DataFrame:
+    """All pick lists in one table: each value with the combinations of earlier choices under which it occurs.
+
+    `list` is lease_status, month_to_month, item, lease_name, deposit_type, floor_plan or unit_class.  Covers active
+    properties; lease_status holds status labels and is NULL for the two lists of units.  The table is small, so a
+    form can keep it and serve every list from it with `choose`.
+    """
+    properties = t.staged("properties").where(F.col("property_status") == ACTIVE_PROPERTY).select("property_id", *CHOICES[:-1])
+    units = t.staged("units").select("unit_id", "property_id", "floor_plan", "unit_class")
+    mtm = F.when(F.col("month_to_month") == F.lit(True), "True").otherwise("False")
+    leases = t.staged("leases").select("lease_id", F.col("property_id").alias("lease_property_id"), "lease_name", status_label("lease_status").alias("lease_status"), mtm.alias("month_to_month"))
+    on_units = leases.join(t.staged_rows("lease_units").select("lease_id", "unit_id"), "lease_id").join(units, "unit_id")
+    charges = t.staged("lease_recurring_charges").select("lease_id", "unit_id", "item_id", "terminate_date")
+    charged = leases.join(charges, "lease_id").join(units, "unit_id")
+    running = F.col("terminate_date").isNull() | (F.col("terminate_date") >= date_lit(as_date(D)))
+    deposits = leases.join(t.staged("lease_deposits").select("lease_id", "deposit_type"), "lease_id").withColumn("property_id", F.col("lease_property_id"))
+
+    def values(rows: DataFrame, **lists: Column) -> DataFrame:
+        """One row per list and value of each row, with its property and lease status."""
+        listed = F.array(*[F.struct(F.lit(name).alias("list"), value.alias("value")) for name, value in lists.items()])
+        status = F.col("lease_status") if "lease_status" in rows.columns else F.lit(None).cast("string").alias("lease_status")
+        return rows.select("property_id", status, F.explode(listed).alias("v")).select("v.list", "v.value", "property_id", "lease_status").distinct()
+
+    found = [values(on_units, lease_status=F.col("lease_status"), month_to_month=F.col("month_to_month")),
+             values(charged, item=F.when(running, F.col("item_id")), lease_name=F.col("lease_name")),
+             values(deposits, deposit_type=F.col("deposit_type")),
+             values(units, floor_plan=F.col("floor_plan"), unit_class=F.col("unit_class"))]
+    rows = reduce(DataFrame.unionByName, found).where(F.col("value").isNotNull())
+    return rows.join(properties, "property_id").select("list", "value", *CHOICES).distinct()
+
+
+def choose(choices: DataFrame, name: str, **earlier) -> DataFrame:
+    """The values of one pick list after earlier choices, each a value or a list of values.
+
+    `earlier` may name company_id, entity_id, property_type, property_name and lease_status; None means any.  The
+    lists of units don't depend on the lease status.
+    """
+    unknown = set(earlier) - set(CHOICES)
+    if unknown:
+        raise ValueError(f"not a choice: {', '.join(sorted(unknown))}")
+    rows = choices.where(F.col("list") == name)
+    for column, chosen in earlier.items():
+        if chosen is not None:
+            fits = select_values(F.col(column), chosen if isinstance(chosen, (list, tuple, set)) else [chosen])
+            rows = rows.where(fits | F.col("list").isin("floor_plan", "unit_class") if column == "lease_status" else fits)
+    return rows.select("value").distinct()

@@ -78,7 +78,7 @@ def rent_roll_inputs(t: LeasingTables, D, floor_plans=None, month_to_month=None,
     units = with_property_share(with_area(
         scoped.select("unit_id", "property_id", "property_name", "company_id", "unit_name", "floor_plan",
                       "unit_class", "unit_status", "unit_location_id", "base_area"),
-        latest_areas(t, D)))
+        latest_areas(t.staged_rows("unit_square_footage_items"), D)))
     if share_before_class_filter and unit_classes is not None:
         units = units.where(select_values(F.col("unit_class"), unit_classes))
     active = active_pairs(t, D, ignore_end_date, month_to_month)

@@ -107,6 +107,40 @@ def missing_sales(t: LeasingTables, D, lease_names=None, months: int = 12, inclu
                         F.array(*sales_k).alias("sales"), F.array(*status_k).alias("status"))
 
 
+def exact_sum(value: Column) -> Column:
+    """Sum of money that comes out the same whatever the order of the rows; 0 when there are none."""
+    return F.coalesce(F.sum(value.try_cast("decimal(38,6)")).cast("double"), F.lit(0.0))
+
+
+def sales_restatements(t: LeasingTables, close_after: int = 1) -> DataFrame:
+    """Months of tenant sales that changed after they were closed, by entries that came late or were withdrawn.
+
+    Each entry has two times: the day of its sales, which gives the month, and the span in which it was known, from
+    its arrival to its deletion.  A month closes `close_after` months after its end.  closed_sales is what was known
+    then, current_sales what is known now, and revision their difference in cents.  `has_rule` says that a
+    percentage-rent rule of the lease covers the month, so rent already billed may be wrong.
+
+    Rows are reduced by lease and month before any join, and the result doesn't depend on the order of arrival.
+    """
+    month = month_start(F.col("transaction_date"))
+    closed = F.to_timestamp(F.add_months(month, 1 + close_after))
+    in_time = F.col("created_at") < closed
+    kept = F.col("deleted_at").isNull()
+    known_then = in_time & (kept | (F.col("deleted_at") >= closed))
+    entries = t.raw("sales_entry").where(kept | known_then).dropDuplicates(["id"])
+    volume = F.col("sales_volume")
+    months = (entries.groupBy("lease_id", month.alias("month"))
+              .agg(exact_sum(F.when(known_then, volume)).alias("closed_sales"), exact_sum(F.when(kept, volume)).alias("current_sales"),
+                   F.count_if(kept & ~in_time).alias("late_entries"), F.count_if(known_then & ~kept).alias("withdrawn_entries"))
+              .where("late_entries > 0 or withdrawn_entries > 0").join(t.staged("leases").select("lease_id"), "lease_id", "left_semi"))
+    covers = (F.col("overage_start_date") <= F.last_day("month")) & (F.col("overage_end_date").isNull() | (F.col("overage_end_date") >= F.col("month")))
+    rules = t.staged("rent_percentages").select("lease_id", "overage_start_date", "overage_end_date")
+    covered = months.select("lease_id", "month").join(rules, "lease_id").where(covers).select("lease_id", "month").distinct()
+    rows = months.join(covered.withColumn("has_rule", F.lit(True)), ["lease_id", "month"], "left")
+    return rows.select("lease_id", "month", "closed_sales", "current_sales", F.round(F.col("current_sales") - F.col("closed_sales"), 2).alias("revision"),
+                       "late_entries", "withdrawn_entries", F.coalesce("has_rule", F.lit(False)).alias("has_rule"))
+
+
 # Weight of one year of history against the flat level when estimating a seasonal index:
 # an index from y years of data is shrunk toward 1 by y / (y + SEASON_PRIOR_YEARS).
 SEASON_PRIOR_YEARS = 2.0

@@ -8,7 +8,8 @@ lazily from `<location>/<table>.parquet` with its declared schema and exposes:
 * `staged(name)` - the live rows renamed to staged names, company ids cast to
                    integers and a NULL unit floor plan shown as one space.
 
-`scoped(...)` gives the same tables for one company, or for some entities or properties only.
+`scoped(...)` gives the same tables for some companies, entities or properties only, and `as_it_stood(day)` as they
+were on a past day, so that any report can be run again as it read then.
 
 Nothing is read until an action runs; filters and column choices made by the
 reports are pushed into the Parquet scans by Spark.
@@ -16,13 +17,15 @@ reports are pushed into the Parquet scans by Spark.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rentgrid.params import select_values
+from rentgrid.params import as_date, select_values
 from rentgrid.sources.schemas import RAW_SCHEMAS, REDELIVERED, STAGED_NAMES
 
 # How a table's rows belong to a property: its reference column and the table that it points at.  Reports join
@@ -84,6 +87,20 @@ def live_as_of(df: DataFrame, as_of) -> DataFrame:
     return df.where(F.col("deleted_at").isNull() | (F.col("deleted_at") >= start))
 
 
+def as_it_stood(df: DataFrame, day) -> DataFrame:
+    """The rows that were live at the start of `day` (UTC), shown as live.
+
+    Entries of lists that have a `deleted_at` of their own are treated likewise.
+    """
+    start, never = F.to_timestamp(F.lit(str(day))), F.lit(None).cast("timestamp")
+    restored = {"deleted_at": never}
+    for column in df.schema.fields:
+        if isinstance(column.dataType, T.ArrayType) and "deleted_at" in getattr(column.dataType.elementType, "names", []):
+            entries = F.filter(column.name, lambda e: e["deleted_at"].isNull() | (e["deleted_at"] >= start))
+            restored[column.name] = F.transform(entries, lambda e: e.withField("deleted_at", never))
+    return live_as_of(df, day).withColumns(restored)
+
+
 @dataclass
 class LeasingTables:
     """Lazy access to the leasing tables under one folder."""
@@ -92,17 +109,24 @@ class LeasingTables:
     location: str
     verify: bool = False
     scope: Column | None = None
+    stood: dt.date | None = None
     _cache: dict = field(default_factory=dict, repr=False)
 
-    def scoped(self, company_id: int | None = None, entities=None, property_names=None) -> LeasingTables:
+    def scoped(self, company_id: int | list[int] | None = None, entities=None, property_names=None) -> LeasingTables:
         """The tables with the rows of the chosen properties only; None means any, an empty list none.
 
+        `company_id` is a company or a list of them.
+
         Soft-deleted properties count as well, so the rows of all companies together are those of the
         unscoped tables, apart from rows that belong to no property.
         """
-        chosen = (select_values(to_int(F.col("company_relation_id")), None if company_id is None else [company_id])
+        chosen = (select_values(to_int(F.col("company_relation_id")), [company_id] if isinstance(company_id, int) else company_id)
                   & select_values(F.col("entity_id"), entities) & select_values(F.col("name"), property_names))
-        return LeasingTables(self.spark, self.location, self.verify, chosen if self.scope is None else self.scope & chosen)
+        return replace(self, scope=chosen if self.scope is None else self.scope & chosen, _cache={})
+
+    def as_it_stood(self, day) -> LeasingTables:
+        """The tables as they were at the start of `day` (UTC): rows deleted since then are live again."""
+        return replace(self, stood=as_date(day), _cache={})
 
     def _in_scope(self, df: DataFrame, name: str) -> DataFrame:
         if self.scope is None:
@@ -112,15 +136,21 @@ class LeasingTables:
         if name not in OWNERS:
             return df
         column, owner = OWNERS[name]
-        return df.join(self.raw(owner).select(F.col("id").alias(column)), column, "left_semi").select(*df.columns)
+        return df.join(self.landed(owner).select(F.col("id").alias(column)), column, "left_semi").select(*df.columns)
 
     def path(self, name: str) -> str:
         return os.path.join(self.location, f"{name}.parquet")
 
     def raw(self, name: str) -> DataFrame:
+        """The table as landed, or as it stood on the chosen day."""
+        rows = self.landed(name)
+        return rows if self.stood is None else as_it_stood(rows, self.stood)
+
+    def landed(self, name: str) -> DataFrame:
+        """The table as landed, in scope, whatever day was chosen."""
         if name not in RAW_SCHEMAS:
             raise KeyError(f"unknown table {name}")
-        key = ("raw", name)
+        key = ("landed", name)
         if key not in self._cache:
             if self.verify:
                 check_schema(self.spark, self.path(name), name)

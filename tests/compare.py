@@ -15,7 +15,7 @@ from rentgrid.sources.schemas import TABLES
 def duck(location: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in [*TABLES, "lease_deposit_refunds"]:
+    for name in [*TABLES, "lease_deposit_refunds", "lease_recurring_charge_cpi_controls"]:
         path = os.path.join(location, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
