@@ -17,6 +17,7 @@ from rentgrid.llm.secretscan import find_secrets, fit_secrets
 from rentgrid.llm.storage import NO_ID, new_folder
 from rentgrid.llm.tokenfiles import read_token_files, write_token_files
 from rentgrid.llm.topk import top_k
+from rentgrid.llm.toxicity import fit_toxicity, score_toxicity
 from rentgrid.llm.warc import read_written, write_warc
 
 
@@ -83,6 +84,14 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learnt from four fifths of the labelled ids; the rest is held out."""
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = score_toxicity(docs.select("doc_id", "text"), fit_toxicity(docs, labels, use=~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets of every document: counts by kind, a checksum of the pattern matches and all spans."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
