@@ -189,7 +189,8 @@ def near_words(words: DataFrame) -> DataFrame:
         counted = table.column("n").is_valid()
         return _summaries(table.filter(pa.compute.invert(counted)), table.filter(counted))
 
-    found = both.groupBy(*keys).applyInArrow(compare, "word string, n_near long, best_n long, best string")
+    # The joins left whole branches in one place; their blocks are dealt out anew.
+    found = both.repartition(*keys).groupBy(*keys).applyInArrow(compare, "word string, n_near long, best_n long, best string")
     best = F.min(F.struct((-F.col("best_n")).alias("order"), F.col("best").alias("word")))
     return (found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best.alias("first"))
             .select("word", "n_near", (-F.col("first.order")).alias("best_n"), F.col("first.word").alias("best")))
