@@ -31,6 +31,7 @@ WORDS = 5
 BAND, BANDS = 6, 60
 SKETCH = BAND * BANDS
 SALTS = 16
+TILE_CLASSES, TILE_BYTES = 250, 4 << 20
 MARK_BITS = 4
 MARKS = [f"mark{i}" for i in range(MARK_BITS * -(-SKETCH // 64))]
 _LOW = np.uint64((1 << 48) - 1)
@@ -129,19 +130,47 @@ def document_sets(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(sketch, "doc long, key long, node long, n long, bands array<long>" + "".join(f", {mark} long" for mark in MARKS))
 
 
+def _tiles(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(node, tile) for the classes in pairs: classes with common partners share tiles, of a bounded size.
+
+    A class follows its smallest partner, so a group in which nearly all pairs occur follows one class.  A large group
+    is cut into several tiles by hash.
+    """
+    ends = pairs.select(F.col("a").alias("node"), F.col("b").alias("other")).unionByName(pairs.select(F.col("b").alias("node"), F.col("a").alias("other")))
+    led = ends.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("leader")).join(sizes, "node")
+    cuts = led.groupBy("leader").agg(F.ceil(F.greatest(F.count(F.lit(1)) / TILE_CLASSES, F.sum("size") / TILE_BYTES)).cast("int").alias("cuts"))
+    return led.join(cuts, "leader").select("node", F.xxhash64("leader", F.pmod(F.xxhash64("node"), "cuts")).alias("tile"))
+
+
+def _measure(pairs: pa.Table, texts: pa.Table) -> pa.Table:
+    """The sizes of the intersection and the union of each pair's sets; every text is read once."""
+    order = pa.compute.sort_indices(texts, [("node", "ascending")])
+    nodes, texts = texts.column("node").take(order).to_numpy(), texts.column("text").take(order).combine_chunks()
+    sets = []
+    for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])] if len(texts) else []):
+        shingles, first = shingle_sets(part.column("text"))
+        sets += [shingles[begin:end] for begin, end in zip(first[:-1], first[1:])]
+    left, right = (np.searchsorted(nodes, pairs.column(side).to_numpy()) for side in ("a", "b"))
+    common = np.array([len(np.intersect1d(sets[i], sets[j], assume_unique=True)) for i, j in zip(left, right)], np.int64)
+    counts = np.array([len(own) for own in sets], np.int64)
+    return pa.table({"a": pairs.column("a"), "b": pairs.column("b"), "common": common, "total": counts[left] + counts[right] - common})
+
+
 def compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """pairs (a, b) with `common` and `total`: the sizes of the intersection and the union of their full sets."""
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(at, 200) for at in range(0, len(batch), 200)):
-                (x, fx), (y, fy) = shingle_sets(part.column("text_a")), shingle_sets(part.column("text_b"))
-                common = np.array([len(np.intersect1d(x[fx[i]:fx[i + 1]], y[fy[i]:fy[i + 1]], assume_unique=True)) for i in range(len(part))], np.int64)
-                total = np.diff(fx) + np.diff(fy) - common
-                yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b"), pa.array(common), pa.array(total)], ["a", "b", "common", "total"])
-
-    left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(measure, "a long, b long, common long, total long")
+    """pairs (a, b) with `common` and `total`: the sizes of the intersection and the union of their full sets.
+
+    A pair belongs to the block of its two tiles.  A class's text goes once to each block in which it has pairs, not
+    once for each pair.  Small blocks share a task.
+    """
+    pairs = cut_lineage(pairs)
+    tiles = _tiles(pairs, texts.select("node", F.octet_length("text").alias("size")))
+    placed = (pairs.join(tiles.select(F.col("node").alias("a"), F.col("tile").alias("tile_a")), "a")
+              .join(tiles.select(F.col("node").alias("b"), F.col("tile").alias("tile_b")), "b"))
+    placed = cut_lineage(placed.select("a", "b", F.xxhash64(F.least("tile_a", "tile_b"), F.greatest("tile_a", "tile_b")).alias("block")))
+    bytes_all = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    placed = placed.withColumn("block", F.pmod("block", F.lit(1 + 4 * bytes_all // TILE_BYTES)))
+    wanted = placed.select(F.col("block").alias("place"), F.explode(F.array("a", "b")).alias("node")).distinct().join(texts, "node")
+    return placed.groupBy("block").cogroup(wanted.groupBy("place")).applyInArrow(_measure, "a long, b long, common long, total long")
 
 
 def _ordered(a, b) -> list:
