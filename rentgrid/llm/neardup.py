@@ -8,19 +8,18 @@ bring similar classes together.
 
 A band may hold very many classes.  Its members are compared with two of them, its smallest and its largest,
 not with each other.  Members that stay outside the component of the smallest one are then compared with two of
-their own, as they may be a second group.  Pairs that this leaves open are those in different components so far.  The Jaccard distance is a metric, so a pair whose distances to
-the smallest member differ by more than the allowed distance cannot be a link.  Of the rest, pairs are compared
-on their full sets unless their sketches differ by far more than chance allows for a link.
+their own, as they may be a second group.  Pairs that this leaves open are those in different components so far.
+They are formed inside tasks, from blocks of classes that share bands, and compared on their full sets unless their
+sketches differ by far more than chance allows for a link.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentgrid.llm.components import connected_components
@@ -173,6 +172,57 @@ def compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return placed.groupBy("block").cogroup(wanted.groupBy("place")).applyInArrow(_measure, "a long, b long, common long, total long")
 
 
+def _block_links(rows: pa.Table, percent: int) -> pa.Table:
+    """(a, b): the linked classes of different components in each block, between its two tiles or within its only one."""
+    rows = rows.take(pa.compute.sort_indices(rows, [("block", "ascending"), ("tile", "ascending")]))
+    block, tile, node, component = (rows.column(name).to_numpy() for name in ("block", "tile", "node", "component"))
+    marks = np.column_stack([rows.column(mark).to_numpy() for mark in MARKS]).view(np.uint64).reshape(len(rows), MARK_BITS, -1)
+    texts, found = rows.column("text").combine_chunks(), [np.zeros((0, 2), np.int64)]
+    edges = np.r_[0, np.flatnonzero(block[1:] != block[:-1]) + 1, len(block)]
+    for begin, end in zip(edges[:-1], edges[1:]):
+        other = begin + int(np.searchsorted(tile[begin:end], tile[begin], "right"))
+        left, right = np.arange(begin, other), np.arange(other, end) if other < end else np.arange(begin, end)
+        pairs = [np.zeros((0, 2), np.int64)]
+        for some in np.array_split(left, 1 + len(left) // 64):
+            apart = np.bitwise_or.reduce(marks[some][:, None] ^ marks[right][None], axis=2)
+            near = np.bitwise_count(apart).sum(axis=2) <= unlike_values(percent)
+            x, y = np.nonzero(near & (component[some][:, None] != component[right]))
+            x, y = some[x], right[y]
+            pairs.append(np.column_stack([x, y])[(other < end) | (x < y)])
+        pairs = np.concatenate(pairs)
+        used, places = np.unique(pairs, return_inverse=True)
+        sets = []
+        for part in slices([pa.RecordBatch.from_arrays([texts.take(pa.array(used))], ["text"])] if len(used) else []):
+            shingles, first = shingle_sets(part.column("text"))
+            sets += [shingles[i:j] for i, j in zip(first[:-1], first[1:])]
+        common = np.array([len(np.intersect1d(sets[i], sets[j], assume_unique=True)) for i, j in places.reshape(-1, 2)], np.int64)
+        total = np.array([len(own) for own in sets], np.int64)[places.reshape(-1, 2)].sum(axis=1) - common if len(used) else common
+        found.append(node[pairs[common * 100 >= total * percent]])
+    found = np.concatenate(found)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+
+def links_between(state: DataFrame, marks: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between classes of different components that share a band.
+
+    `state` has band, node, low (the band's smallest member) and component.  Classes with the same smallest companion
+    share tiles of a bounded size.  Two tiles that meet in a band make a block, to which each of their classes goes
+    once.  Pairs are formed, tested by sketch bits and compared on their full sets inside the task; only links leave it.
+    """
+    led = state.groupBy("node").agg(F.min("low").alias("leader"), F.min("component").alias("component"))
+    rows = led.join(texts, "node").select("node", "leader", "component", F.octet_length("text").alias("size"))
+    cuts = rows.groupBy("leader").agg(F.ceil(F.greatest(F.count(F.lit(1)) / TILE_CLASSES, F.sum("size") / TILE_BYTES)).cast("int").alias("cuts"))
+    tiles = cut_lineage(rows.join(cuts, "leader").select("node", "component", "size", F.xxhash64("leader", F.pmod(F.xxhash64("node"), "cuts")).alias("tile")))
+    bytes_all = tiles.agg(F.sum("size")).first()[0] or 0
+    meets = state.join(tiles, "node").select("band", "tile").distinct()
+    blocks = meets.join(meets.select("band", F.col("tile").alias("other")), "band").where("tile <= other").select("tile", "other").distinct()
+    block = F.xxhash64("tile", "other")
+    sides = blocks.select(block.alias("block"), F.explode(F.array_distinct(F.array("tile", "other"))).alias("tile"))
+    sides = sides.withColumn("task", F.pmod("block", F.lit(1 + 4 * bytes_all // TILE_BYTES)))
+    placed = sides.join(tiles.drop("size"), "tile").join(marks, "node").join(texts, "node")
+    return placed.groupBy("task").applyInArrow(lambda table: _block_links(table, percent), "a long, b long")
+
+
 def _ordered(a, b) -> list:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
@@ -227,20 +277,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     checked = cut_lineage(checked.unionByName(more))
     found = connected_components(_as_links(found).unionByName(more.where(linked).select("a", "b")))
 
-    # What is left is compared with everything at a possible distance.
-    reach = 1 - percent / 100
-    far = checked.select("a", "b", (1 - F.col("common") / F.col("total")).alias("far"))
-    state = _band_state(placed, found).select("*", *_ordered("node", "low")).join(far, ["a", "b"], "left").withColumn("far", F.coalesce("far", F.lit(0.0)))
-    state = state.join(state.where("component != main").select("band").distinct(), "band").join(classes.select("node", *MARKS), "node")
-    state = cut_lineage(state.select("band", "node", "component", "main", "far", F.floor(F.col("far") / reach).alias("ring"), *MARKS))
-    rest = state.where("component != main").select("band", F.col("node").alias("other"), F.col("component").alias("other_component"), F.col("far").alias("other_far"),
-                                                   F.explode(F.sequence(F.col("ring") - 1, F.col("ring") + 1)).alias("ring"), *[F.col(mark).alias(f"other_{mark}") for mark in MARKS])
-    words = len(MARKS) // MARK_BITS
-    apart = [F.col(mark).bitwiseXOR(F.col(f"other_{mark}")) for mark in MARKS]
-    unlike = sum((F.bit_count(reduce(Column.bitwiseOR, apart[word::words])) for word in range(words)), F.lit(0))
-    near = (F.col("component") != F.col("other_component")) & (F.abs(F.col("far") - F.col("other_far")) <= reach + 1e-9) & (unlike <= unlike_values(percent))
-    pairs = state.join(rest, ["band", "ring"]).where(near).select(_ordered("node", "other")).distinct().join(checked, ["a", "b"], "left_anti")
-    found = connected_components(_as_links(found).unionByName(compared(pairs, texts).where(linked).select("a", "b")))
+    # What is left lies in bands that still hold several components.
+    state = _band_state(placed, found)
+    state = cut_lineage(state.join(state.where("component != main").select("band").distinct(), "band").select("band", "node", "low", "component"))
+    found = connected_components(_as_links(found).unionByName(links_between(state, classes.select("node", *MARKS), texts, percent)))
 
     # The smallest document of each component, then of each class that has more than one document.
     copies = sets.where("node is not null").groupBy("node").agg(F.min("doc").alias("first"), F.count("*").alias("rows"))
