@@ -28,7 +28,8 @@ class TextEncoder:
     encoded whole in the first case, since such runs are split by rules of their own.
 
     New words made of letters only go straight to the tokenizer's model, in the form that its normalizer and
-    its byte-level step give them character by character; others go through the whole tokenizer.
+    its byte-level step give them character by character; others go through the whole tokenizer.  So do words with a
+    letter that the normalizer turns into more than letters, such as a dotted capital I.
     """
 
     def __init__(self, path: str, spaces: str):
@@ -46,21 +47,29 @@ class TextEncoder:
         self.prefix_form = self._form(self.prefix) if self.prefix else ""
         self.marks = {mark: self._whole([mark])[0] for mark in ".,"}
         self.known: dict[str, bytes] = {"": self._whole([self.prefix])[0]}
+        a_line_end, a_space = self._whole(["a.\nb", "a. b"])
+        self.line_ends_are_spaces = not self.prefix and a_line_end == a_space
 
-    def _form(self, character: str) -> str:
+    def _form(self, character: str) -> str | None:
+        """What the model sees for a character; None for a letter that is not a letter any more."""
         plain = self.normalizer.normalize_str(character) if self.normalizer else character
+        if character.isalpha() and not plain.isalpha():
+            return None
         return "".join(part for part, _ in self.byte_level.pre_tokenize_str(plain))
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, ID_TYPE).tobytes() for x in found]
 
-    def _letters(self, word: str) -> bytes:
+    def _letters(self, word: str) -> bytes | None:
         forms = self.forms
         for character in word:
             if character not in forms:
                 forms[character] = self._form(character)
-        form = self.prefix_form + "".join([forms[c] for c in word])
+        parts = [forms[c] for c in word]
+        if None in parts:
+            return None
+        form = self.prefix_form + "".join(parts)
         return array("I", [token.id for token in self.model.tokenize(form)]).tobytes()
 
     def _new_words(self, words: set[str]) -> dict[str, bytes]:
@@ -71,7 +80,11 @@ class TextEncoder:
             if stem.isalpha() and (stem.isascii() or is_normalized("NFC", stem)):
                 ids = known.get(stem) or out.get(stem)
                 if ids is None:
-                    ids = out[stem] = self._letters(stem)
+                    ids = self._letters(stem)
+                    if ids is None:
+                        rest.append(word)
+                        continue
+                    out[stem] = ids
                 if stem is not word:
                     out[word] = ids + self.marks[word[-1]]
             else:
@@ -84,6 +97,8 @@ class TextEncoder:
         parts: list[list[str] | None] = []
         whole: list[str] = []
         for text in texts:
+            if text and self.line_ends_are_spaces:
+                text = text.replace("\n", " ")
             if self.prefix and text and _SPACE_AFTER_SPACE.search(text):
                 parts.append(None)
                 whole.append(text)
@@ -91,13 +106,11 @@ class TextEncoder:
                 parts.append(text.split(" ") if text else [])
         known = self.known
         fresh = self._new_words({w for words in parts if words for w in words if w not in known})
-        if len(known) + len(fresh) <= CACHED_WORDS:
-            known.update(fresh)
-            fresh = {}
+        known.update(fresh)
         starts = [words[0] for words in parts if words] if self.prefix else []
         first = dict(zip(starts, self._whole(starts), strict=True)) if starts else {}
         whole_ids = iter(self._whole(whole))
-        look = known.__getitem__ if not fresh else lambda word: fresh.get(word) or known[word]
+        look = known.__getitem__
         out = []
         for words in parts:
             if words is None:
@@ -108,6 +121,9 @@ class TextEncoder:
                 out.append(first[words[0]] + b"".join(map(look, words[1:])))
             else:
                 out.append(b"".join(map(look, words)))
+        if len(known) > CACHED_WORDS:  # full: the words of this call leave again
+            for word in fresh:
+                known.pop(word, None)
         return out
 
 
