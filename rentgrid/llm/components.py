@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentgrid.llm.storage import cut_lineage
+from rentgrid.llm.storage import cut_lineage, release, release_shuffles
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -33,6 +33,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("b", "a").cast("decimal(38)"))).first()
         if state == before or not state[0]:
             break
-        before, edges = state, cut_lineage(_small_star(_large_star(edges)))
+        before, old = state, edges
+        edges = cut_lineage(_small_star(_large_star(old)))
+        release(old)
+        release_shuffles(links.sparkSession)
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentgrid.llm.components import connected_components
-from rentgrid.llm.storage import StoredTable, cut_lineage, order_id, text_key
+from rentgrid.llm.storage import StoredTable, cut_lineage, order_id, release, release_shuffles, text_key
 from rentgrid.llm.textscan import mix64, scan_words, slices, whole_windows, window_hashes
 
 WORDS = 5
@@ -265,6 +265,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     chosen = classes.join(wanted, "node").select("node", "doc", "key")
     texts = docs.select(order_id().alias("doc"), text_key().alias("key"), F.col("text").cast("string").alias("text"))
     texts = cut_lineage(texts.join(chosen, ["doc", "key"]).dropDuplicates(["node"]).select("node", "text"))
+    release_shuffles(docs.sparkSession)
 
     checked = cut_lineage(compared(stars, texts))
     found = connected_components(checked.where(linked).select("a", "b"))
@@ -274,7 +275,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     centres = rest.groupBy("band").agg(F.min_by("node", F.xxhash64("node")).alias("one"), F.max_by("node", F.xxhash64("node")).alias("two"))
     pairs = rest.join(centres, "band").select("node", F.explode(F.array("one", "two")).alias("centre")).select(_ordered("node", "centre")).where("a < b").distinct()
     more = cut_lineage(compared(pairs.join(checked, ["a", "b"], "left_anti"), texts))
-    checked = cut_lineage(checked.unionByName(more))
+    release_shuffles(docs.sparkSession)
     found = connected_components(_as_links(found).unionByName(more.where(linked).select("a", "b")))
 
     # What is left lies in bands that still hold several components.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,8 +30,12 @@ class StoredTable:
         return self.spark.read.parquet(self.path)
 
     def __exit__(self, *error: object) -> None:
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        _delete(self.spark, self.path)
+
+
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -39,6 +44,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def release(*finished: DataFrame) -> None:
+    """Deletes the files of tables that cut_lineage() returned and that nothing will read again."""
+    for df in finished:
+        file = df._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
+        if file.isDefined():
+            _delete(df.sparkSession, file.get())
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files of finished steps.
+
+    It does so once the driver has collected the plans that wrote them, which a driver with a quiet heap may not do
+    for a long time.  Jobs of many short steps would fill the executors' disks meanwhile.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def order_id(column: str = "doc_id") -> Column:
     """A document's id for comparisons; rows without one come last."""
     return F.coalesce(F.col(column).cast("long"), F.lit(NO_ID))
