@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 ARCHIVE_BYTES = 32 << 20
 SALTS = 16
 NO_PAGE = -(1 << 63)
+DIGESTS = ("md5", "sha1", "sha256", "sha384", "sha512")
 VERSION = b"WARC/1.1"
 _MEMBER = b"\x1f\x8b\x08"
 _READ = 1 << 16
@@ -38,6 +39,16 @@ def sha1_base32(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def matches_digest(stated: str, payload: bytes) -> bool:
+    """Does a payload have the stated digest, in base32 or in hexadecimal?  Unknown kinds can't be judged and pass."""
+    kind, _, value = stated.rpartition(":")
+    kind = kind.lower().replace("-", "") or "sha1"
+    if kind not in DIGESTS:
+        return True
+    found = hashlib.new(kind, payload).digest()
+    return value.lower().rstrip("=") in (found.hex(), base64.b32encode(found).decode().lower().rstrip("="))
+
+
 def page_record(page_id: int | None, url: str | None, date: str, payload: bytes, refers_to: int | None) -> bytes:
     """An uncompressed record; a revisit keeps the HTTP header of the response but not its body."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
@@ -139,7 +150,7 @@ def _parse(data: bytes, start: int) -> tuple[dict, int]:
     digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
     if kind == "revisit":
         payload = None
-    elif digest and sha1_base32(payload) != digest:
+    elif digest and not matches_digest(digest, payload):
         raise ValueError("the payload does not match its digest")
     named = {name: fields[key].strip("<>") if key in fields else None for name, key in (("record_id", "warc-record-id"), ("target_uri", "warc-target-uri"), ("refers_to", "warc-refers-to"))}
     return {"error": None, "record_type": kind, **named, "payload_bytes": size, "payload_digest": digest, "payload": payload}, end + 4
@@ -153,11 +164,13 @@ def salvaged(data: bytes) -> Iterator[dict]:
         try:
             if zipped:
                 content, end = _inflate(view, at)
-                record, length = _parse(content, 0)
-                if length != len(content):
-                    raise ValueError("the member holds more than its record")
+                # A member may hold several records, even the whole archive; each has the byte range of the member.
+                found = [{**row, "start": at, "end": end} for row in salvaged(content)]
+                if all(row["error"] for row in found):
+                    raise ValueError(found[0]["error"] if found else "the member is empty")
             else:
                 record, end = _parse(data, at)
+                found = [{"start": at, "end": end, **record}]
         except (ValueError, zlib.error) as error:
             if gap is None:
                 gap, reason = at, str(error)
@@ -172,7 +185,7 @@ def salvaged(data: bytes) -> Iterator[dict]:
         if gap is not None:
             yield {"start": gap, "end": at, "error": reason}
             gap = None
-        yield {"start": at, "end": end, **record}
+        yield from found
         at = end
     if gap is not None:
         yield {"start": gap, "end": len(data), "error": reason}
