@@ -220,6 +220,13 @@ def fit_secrets(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> tuple[np.nda
                     begin = max(begin, begin + int(marked[0]) - LINE_TOKENS // 2) if len(marked) else begin
                     end = min(end, begin + LINE_TOKENS)
                     rows.append((features[begin:end].tobytes(), tags[begin:end].tobytes()))
+                    if len(marked):  # again without the words around it, so that shape and signs count by themselves
+                        hidden = features[begin:end].copy()
+                        hidden[tags[begin:end] != OUTSIDE, 2:4] = _FIRST[2:4]
+                        rows.append((hidden.tobytes(), tags[begin:end].tobytes()))
+                        hidden = hidden.copy()
+                        hidden[tags[begin:end] != OUTSIDE, 4:6] = _FIRST[4:6] + 32  # a space on either side
+                        rows.append((hidden.tobytes(), tags[begin:end].tobytes()))
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.binary()) for k in range(2)], ["features", "tags"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
