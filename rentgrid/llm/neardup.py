@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -143,7 +144,7 @@ def _tiles(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def _measure(pairs: pa.Table, texts: pa.Table) -> pa.Table:
     """The sizes of the intersection and the union of each pair's sets; every text is read once."""
-    order = pa.compute.sort_indices(texts, [("node", "ascending")])
+    order = pc.sort_indices(texts, [("node", "ascending")])
     nodes, texts = texts.column("node").take(order).to_numpy(), texts.column("text").take(order).combine_chunks()
     sets = []
     for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])] if len(texts) else []):
@@ -174,7 +175,7 @@ def compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _block_links(rows: pa.Table, percent: int) -> pa.Table:
     """(a, b): the linked classes of different components in each block, between its two tiles or within its only one."""
-    rows = rows.take(pa.compute.sort_indices(rows, [("block", "ascending"), ("tile", "ascending")]))
+    rows = rows.take(pc.sort_indices(rows, [("block", "ascending"), ("tile", "ascending")]))
     block, tile, node, component = (rows.column(name).to_numpy() for name in ("block", "tile", "node", "component"))
     marks = np.column_stack([rows.column(mark).to_numpy() for mark in MARKS]).view(np.uint64).reshape(len(rows), MARK_BITS, -1)
     texts, found = rows.column("text").combine_chunks(), [np.zeros((0, 2), np.int64)]
