@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -149,7 +150,7 @@ def _summaries(asked: pa.Table, stored: pa.Table) -> pa.Table:
     x, y = (np.concatenate([np.zeros(0, np.int64), *side]) for side in (zip(*pairs) if pairs else ((), ())))
     n, text = stored.column("n").to_numpy(), stored.column("word").combine_chunks()
     place = np.empty(len(text), np.int64)
-    place[pa.compute.sort_indices(text).to_numpy()] = np.arange(len(text))
+    place[pc.sort_indices(text).to_numpy()] = np.arange(len(text))
     order = np.lexsort((place[y], -n[y], x))
     x, y = x[order], y[order]
     first = np.flatnonzero(np.r_[True, x[1:] != x[:-1]][:len(x)])
@@ -187,7 +188,7 @@ def near_words(words: DataFrame) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         counted = table.column("n").is_valid()
-        return _summaries(table.filter(pa.compute.invert(counted)), table.filter(counted))
+        return _summaries(table.filter(pc.invert(counted)), table.filter(counted))
 
     # The joins left whole branches in one place; their blocks are dealt out anew.
     found = both.repartition(*keys).groupBy(*keys).applyInArrow(compare, "word string, n_near long, best_n long, best string")
