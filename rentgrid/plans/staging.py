@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,26 +126,20 @@ def validate_sources(spark: SparkSession, source: str, target: str) -> DataFrame
     `<target>/passed/<table>` with their columns as read.
     """
     t = load_tables(spark, source, verify=True)
-    all_rules = rules(t)
+    by_table: dict[str, list[Rule]] = {}
+    for rule in rules(t):
+        by_table.setdefault(rule.table, []).append(rule)
     counts = []
-    by_table: dict[str, list[DataFrame]] = {}
-    for rule in all_rules:
-        bad = rule.violating(t)
-        counts.append(bad.agg(F.count_distinct("id").alias("violations"))
-                      .select(F.lit(rule.table).alias("table_name"), F.lit(rule.name).alias("rule"), "violations"))
-        by_table.setdefault(rule.table, []).append(bad.withColumn("rule", F.lit(rule.name)))
-    for table, parts in by_table.items():
-        quarantined = parts[0]
-        for p in parts[1:]:
-            quarantined = quarantined.unionByName(p)
-        quarantined.write.mode("overwrite").parquet(os.path.join(target, "quarantine", table))
     for table in TABLES:
         live = t.live(table)
-        bad_ids = (spark.read.parquet(os.path.join(target, "quarantine", table)).select("id").distinct()
-                   if table in by_table else None)
-        passed = live if bad_ids is None else live.join(bad_ids, "id", "left_anti")
-        passed.write.mode("overwrite").parquet(os.path.join(target, "passed", table))
-    out = counts[0]
-    for df in counts[1:]:
-        out = out.unionByName(df)
-    return out
+        if table in by_table:
+            path = os.path.join(target, "quarantine", table)
+            broken = [rule.violating(t).withColumn("rule", F.lit(rule.name)) for rule in by_table[table]]
+            reduce(DataFrame.unionByName, broken).write.mode("overwrite").parquet(path)
+            # Counts and passed rows go by what was written, so that each rule is checked once.
+            quarantined = spark.read.parquet(path)
+            counts += [quarantined.where(F.col("rule") == rule.name).agg(F.count_distinct("id").alias("violations"))
+                       .select(F.lit(table).alias("table_name"), F.lit(rule.name).alias("rule"), "violations") for rule in by_table[table]]
+            live = live.join(quarantined.select("id").distinct(), "id", "left_anti")
+        live.write.mode("overwrite").parquet(os.path.join(target, "passed", table))
+    return reduce(DataFrame.unionByName, counts)

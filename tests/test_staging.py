@@ -55,3 +55,10 @@ def test_quarantine_partitions_live_rows(spark, odd_dir):
         live = {r[0] for r in con.execute(f"SELECT DISTINCT id FROM {table} WHERE deleted_at IS NULL").fetchall()}
         assert ids | bad == live and not ids & bad, table
         assert passed.count() == len(ids), table
+
+
+def test_counts_come_from_the_quarantine(spark, sf0001):
+    target = scratch_path(spark, "validated-test-b")
+    counts = staging.validate_sources(spark, sf0001, target)
+    # No rule is checked a second time on the sources.
+    assert all("/validated-test-b/quarantine/" in name for name in counts.inputFiles())
