@@ -48,6 +48,14 @@ def _in_months(months: list) -> F.Column:
     return known | F.col("month").isNull() if None in months else known
 
 
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Brings the rows of a month together, so that a batch adds few files to it; large months are split again.
+
+    Every later batch lists these files and reads those of its months.
+    """
+    return rows.hint("rebalance", F.col("month"))
+
+
 def _append_new(batch: DataFrame, batch_id: int, table: str) -> list:
     """Write the entries of a micro-batch that `table` does not hold yet; returns the months it touches."""
     spark = batch.sparkSession
@@ -59,7 +67,7 @@ def _append_new(batch: DataFrame, batch_id: int, table: str) -> list:
         # What an interrupted run of this batch wrote does not count as held.
         held = current.where(_in_months(months) & (F.col("batch") != batch_id)).select("id")
         fresh = fresh.join(held, "id", "left_anti")
-    fresh.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("month", "batch").parquet(table)
+    _by_month(fresh.withColumn("batch", F.lit(batch_id))).write.mode("overwrite").partitionBy("month", "batch").parquet(table)
     batch.unpersist()
     return months
 
