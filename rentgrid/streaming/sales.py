@@ -105,7 +105,7 @@ def start_monthly_totals(spark: SparkSession, landing: str, table: str, checkpoi
         if months:
             held = batch.sparkSession.read.parquet(entries).where(_in_months(months))
             totals = held.groupBy("lease_id", "month").agg(F.sum("sales_volume").alias("sales"), F.count(F.lit(1)).alias("entries"))
-            totals.write.mode("overwrite").partitionBy("month").parquet(table)
+            _by_month(totals).write.mode("overwrite").partitionBy("month").parquet(table)
 
     return _start(sales_stream(spark, landing, files_per_batch), write, checkpoint, available_now)
 
