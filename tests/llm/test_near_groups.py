@@ -33,3 +33,11 @@ def test_links_inside_a_group_of_similar_texts(spark, monkeypatch):
     docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
     got = {r.doc: r.component for r in neardup.near_duplicates(docs).collect()}
     assert got == {i: root(i) for i in sets}
+
+
+def test_similar_texts_without_links_are_not_paired(spark):
+    frame = [f"w{i}" for i in range(330)]
+    rows = [(i, i, " ".join(frame + [f"x{i}y{k}" for k in range(70)])) for i in range(150)]  # made up: one frame, own endings
+    rows += [(1000 + i, 1000 + i, rows[i][2] + " more") for i in (3, 40)]
+    texts = spark.createDataFrame(rows, "node long, component long, text string")
+    assert sorted(map(tuple, neardup.possible_links(texts, 75).collect())) == [(3, 1003), (40, 1040)]
