@@ -2,6 +2,8 @@
 
 import random
 
+import pyarrow as pa
+
 from rentgrid.llm import neardup
 
 
@@ -41,3 +43,14 @@ def test_similar_texts_without_links_are_not_paired(spark):
     rows += [(1000 + i, 1000 + i, rows[i][2] + " more") for i in (3, 40)]
     texts = spark.createDataFrame(rows, "node long, component long, text string")
     assert sorted(map(tuple, neardup.possible_links(texts, 75).collect())) == [(3, 1003), (40, 1040)]
+
+
+def test_every_link_is_among_the_possible_ones():
+    dice = random.Random(8)
+    sets = {i: set(dice.sample(range(40), dice.randint(1, 36))) for i in range(300)}
+    rows = [(shingle, i, i % 7, len(own), place) for i, own in sets.items() for place, shingle in enumerate(sorted(own)) if (len(own) - place) * 100 >= len(own) * 75]
+    columns = ["shingle", "node", "component", "n", "place"]
+    found = neardup._meeting(pa.table(dict(zip(columns, map(list, zip(*rows))))), 75)
+    pairs = set(zip(found.column("a").to_pylist(), found.column("b").to_pylist()))
+    links = {(i, j) for i in sets for j in sets if i < j and i % 7 != j % 7 and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])}
+    assert len(links) > 50 and links <= pairs
