@@ -75,3 +75,11 @@ def test_field_finds_secrets_that_no_pattern_names(spark):
     found = [i for i, own in spans.items() if own]
     right = [i for i in found if i % 2]
     assert len(right) >= 80 and len(right) >= 0.9 * len(found)
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary files")
+def test_words_at_line_ends_are_encoded_apart():
+    encoder = tokens.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "leading")
+    texts = ["One end.\nNext line", "\nOne", "end \nNext", "end\n\nNext", "end \n\nNext\n", "end\r\n\r\nNext \n", "a\n b", "\n", "end\t\nİ"]
+    assert encoder.encode(texts) == encoder._whole(texts)
+    assert "end.\nNext" not in encoder.known and "end." in encoder.known
